@@ -6,8 +6,8 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def canonical_name_py(value: str | None) -> str | None:
@@ -18,7 +18,7 @@ def canonical_name_py(value: str | None) -> str | None:
     return text or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _canonical_name_udf(values: pd.Series) -> pd.Series:
     return values.map(canonical_name_py, na_action="ignore")
 
