@@ -7,11 +7,12 @@ Arrival and delivery times arrive as text in several ISO-like forms::
     2013-04-05T07:12:00+02:00    local wall time with offset
     2013-04-05 05:12:00          no offset: already UTC
 
-The text is split with one regular expression, the calendar fields are
-checked arithmetically (so 2014-02-30 or hour 25 are rejected whatever the
-ANSI setting), and the wall time is built as ``TIMESTAMP_NTZ`` and shifted by
-the offset with NTZ arithmetic. No step consults the session time zone, so
-daylight-saving gaps and repeated hours cannot move a value.
+One regular expression checks the shape; the fields sit at fixed positions
+and are cut out with ``substring``; ``try_make_timestamp_ntz`` rejects
+impossible calendar values (2014-02-30, hour 25) whatever the ANSI setting;
+the wall time is shifted by the offset with NTZ arithmetic. No step consults
+the session time zone, so daylight-saving gaps and repeated hours cannot
+move a value.
 """
 
 from __future__ import annotations
@@ -20,60 +21,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date, 'T' or space, time with optional fraction, optional offset ('Z' or
-# +HH:MM / -HH:MM, optionally after one space). Surrounding white space is allowed.
-DATETIME_PATTERN = (r"^\s*(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?"
-                    r" ?(Z|[+-]\d{2}:\d{2})?\s*$")
-
-
-def _group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, DATETIME_PATTERN, i)
-
-
-def _parts(text: Column):
-    year = _group(text, 1).cast("int")
-    month = _group(text, 2).cast("int")
-    day = _group(text, 3).cast("int")
-    hour = _group(text, 4).cast("int")
-    minute = _group(text, 5).cast("int")
-    second = _group(text, 6).cast("int")
-    fraction = _group(text, 7)
-    offset = _group(text, 8)
-    return year, month, day, hour, minute, second, fraction, offset
+# +HH:MM / -HH:MM, optionally after one blank). Checked after trimming blanks.
+DATETIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+                    r" ?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+_FRACTION = r"^.{19}(\.[0-9]{1,6})"
+_OFFSET = r"[+-][0-9]{2}:[0-9]{2}$"
+
+
+def _wall_and_offset(text: Column) -> tuple[Column, Column, Column]:
+    """(shape ok, wall time or null, offset minutes) of a date-time text."""
+    t = F.trim(text)
+    shaped = t.rlike(DATETIME_PATTERN)
+
+    def num(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    fraction = F.when(F.substring(t, 20, 1) == ".", F.regexp_extract(t, _FRACTION, 1)).otherwise(F.lit(""))
+    seconds = F.concat(F.substring(t, 18, 2), fraction).try_cast("decimal(8,6)")
+    wall = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds)
+    tail = F.substring(t, -6, 6)
+    has_offset = tail.rlike(_OFFSET)
+    off_h = F.substring(tail, 2, 2).try_cast("int")
+    off_m = F.substring(tail, 5, 2).try_cast("int")
+    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(has_offset, sign * (off_h * 60 + off_m)).otherwise(F.lit(0))
+    offset_ok = ~has_offset | ((off_h < 24) & (off_m < 60))
+    return shaped & offset_ok, wall, minutes
 
 
 def datetime_text_valid(text: Column) -> Column:
-    """True when non-null ``text`` is a valid date-time in a supported form.
-
-    Null for null text. Checks the shape, then the calendar: month 1-12,
-    day within the month (leap years included), hour < 24, minute and second
-    < 60, offset hours < 24 and minutes < 60.
-    """
-    year, month, day, hour, minute, second, _, offset = _parts(text)
-    shaped = text.rlike(DATETIME_PATTERN)
-    month_ok = month.between(1, 12) & (year >= 1)
-    month_start = F.when(shaped & month_ok, F.make_date(year, month, F.lit(1)))
-    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(month_start)))
-    off_h = F.substring(offset, 2, 2).cast("int")
-    off_m = F.substring(offset, 5, 2).cast("int")
-    offset_ok = (offset == "") | (offset == "Z") | ((off_h < 24) & (off_m < 60))
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        shaped & F.coalesce(month_ok & day_ok & (hour < 24) & (minute < 60) & (second < 60)
-                            & offset_ok, F.lit(False)))
-
-
-def _utc_unchecked(text: Column) -> Column:
-    year, month, day, hour, minute, second, fraction, offset = _parts(text)
-    seconds = F.concat(_group(text, 6), F.when(fraction == "", F.lit("")).otherwise(fraction))
-    wall = F.make_timestamp_ntz(year, month, day, hour, minute, seconds.cast("decimal(8,6)"))
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")))
-    return F.timestamp_add("MINUTE", -minutes, wall)
+    """True when non-null ``text`` is a valid date-time in a supported form; null for null text."""
+    ok, wall, _ = _wall_and_offset(text)
+    return F.when(text.isNotNull(), F.coalesce(ok & wall.isNotNull(), F.lit(False)))
 
 
 def parse_utc(text: Column) -> Column:
     """UTC wall time of ``text`` as ``TIMESTAMP_NTZ``; null for malformed or null text."""
-    return F.when(datetime_text_valid(text), _utc_unchecked(text))
+    ok, wall, minutes = _wall_and_offset(text)
+    return F.when(ok, F.timestamp_add("MINUTE", -minutes, wall))
 
 
 def utc_wall_time(text: Column, what: str = "date-time") -> Column:
@@ -82,9 +67,8 @@ def utc_wall_time(text: Column, what: str = "date-time") -> Column:
     The error is raised inside the expression, so it fires for every row the
     column is computed for, independent of ANSI mode.
     """
-    return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-            .when(datetime_text_valid(text), _utc_unchecked(text))
-            .otherwise(F.raise_error(F.concat(F.lit(f"malformed {what} text: '"), text, F.lit("'")))))
+    failure = F.raise_error(F.concat(F.lit(f"malformed {what} text: '"), text, F.lit("'")))
+    return F.coalesce(parse_utc(text), F.when(text.isNotNull(), failure).cast("timestamp_ntz"))
 
 
 def ntz(value: str) -> Column:

@@ -139,6 +139,7 @@ def id_groups(parsed: DataFrame, solution: DataFrame) -> DataFrame:
     kind = F.col("kind")
     groups = parsed.groupBy("submission_id", "ID").agg(
         F.max("team_id").alias("team_id"),
+        F.max("submitted_at").alias("submitted_at"),
         F.count(F.lit(1)).alias("n"),
         F.count_if(kind == KIND_NON_NUMERIC).alias("n_nonnum"),
         F.min(F.when(kind == KIND_NON_NUMERIC, F.col("predicted_text"))).alias("first_nonnum"),
@@ -156,7 +157,7 @@ def _relevant() -> Column:
 def submission_checks(parsed: DataFrame, solution: DataFrame, q: float = Q) -> DataFrame:
     """Every violation count, the status and the score of each upload.
 
-    Columns: submission_id, team_id, n_rows, n_relevant, n_non_numeric,
+    Columns: submission_id, team_id, submitted_at, n_rows, n_relevant, n_non_numeric,
     first_non_numeric, n_duplicate_ids, n_missing, n_negative,
     n_negative_predicted, n_infinite_predicted, n_negative_weight,
     n_missing_weight, status, score.
@@ -166,6 +167,7 @@ def submission_checks(parsed: DataFrame, solution: DataFrame, q: float = Q) -> D
     single = rel & (F.col("n") == 1) & (F.col("n_sol") == 1) & (F.col("n_usable") == 1)
     per = id_groups(parsed, solution).groupBy("submission_id").agg(
         F.max("team_id").alias("team_id"),
+        F.max("submitted_at").alias("submitted_at"),
         F.sum("n").alias("n_rows"),
         F.coalesce(F.sum(F.when(rel, F.col("n"))), F.lit(0)).alias("n_relevant"),
         F.sum("n_nonnum").alias("n_non_numeric"),
@@ -190,7 +192,7 @@ def submission_checks(parsed: DataFrame, solution: DataFrame, q: float = Q) -> D
               .when(~finite, F.lit(NON_FINITE))
               .otherwise(F.lit(OK)))
     return per.select(
-        "submission_id", "team_id", "n_rows", "n_relevant", "n_non_numeric", "first_non_numeric",
+        "submission_id", "team_id", "submitted_at", "n_rows", "n_relevant", "n_non_numeric", "first_non_numeric",
         n_dup.alias("n_duplicate_ids"), n_missing.alias("n_missing"), n_negative.alias("n_negative"),
         "n_negative_predicted", "n_infinite_predicted",
         F.lit(facts.n_negative).cast("bigint").alias("n_negative_weight"),
@@ -199,6 +201,20 @@ def submission_checks(parsed: DataFrame, solution: DataFrame, q: float = Q) -> D
         F.when(status == OK, mean).alias("score"))
 
 
+def valid_pairs(parsed: DataFrame, solution: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+    """(submission_id, ID, weight, predicted_weight) of every upload whose status is OK.
+
+    For such uploads each solution ID has exactly one usable prediction, so
+    these are all of its scored pairs.
+    """
+    checks = checks if checks is not None else submission_checks(parsed, solution)
+    ok = checks.where(F.col("status") == OK).select("submission_id")
+    single = (_relevant() & (F.col("n") == 1) & (F.col("n_sol") == 1) & (F.col("n_usable") == 1))
+    pairs = id_groups(parsed, solution).where(single)
+    return pairs.join(ok, on="submission_id", how="left_semi").select(
+        "submission_id", "ID", "weight", F.col("value").alias("predicted_weight"))
+
+
 def missing_pairs(parsed: DataFrame, solution: DataFrame) -> DataFrame:
     """(submission_id, ID, reason) for each solution ID an upload gives no usable value:
     'absent' when it has no line with the ID, 'no_value' when its lines hold none."""
