@@ -3,6 +3,7 @@ shared work folder used for checkpoints and written tables."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,6 +63,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """A stable path under the work folder for ``job`` run on input ``source``.
+
+    The same job on the same input always gets the same path, so a rerun
+    replaces its table and a restarted stream finds its checkpoint.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/forecastflow/{job}/{digest}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can use the path."""
     if path.startswith("file:"):
