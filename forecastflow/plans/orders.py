@@ -5,11 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from forecastflow.functions.numbers import weight_sum
 from forecastflow.functions.timestamps import datetime_text_valid, parse_utc
-from forecastflow.operators.latest import latest_per_key
+from forecastflow.operators.latest import latest_per_key, merge_latest
 from forecastflow.plans.receivals import latest_receivals
+from forecastflow.session import job_path, work_dir
+from forecastflow.sources import schemas
 from forecastflow.sources.tables import read_table
 
 LINE_KEY = ["purchase_order_id", "purchase_order_item_no"]
@@ -32,6 +35,57 @@ def purchase_orders_current(spark: SparkSession, root: str) -> DataFrame:
     return current_lines(read_table(spark, root, "purchase_orders"))
 
 
+LINE_BUCKETS = 16
+
+
+def _line_bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(*LINE_KEY), F.lit(n_buckets)).cast("int")
+
+
+def read_order_lines(spark: SparkSession, table: str) -> DataFrame | None:
+    """The keyed order line table at ``table`` (with its ``bucket`` column), or None if absent."""
+    try:
+        return spark.read.schema(_LINE_TABLE).parquet(table)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
+
+
+_LINE_TABLE = StructType(list(schemas.PURCHASE_ORDERS.fields) + [StructField("bucket", IntegerType(), True)])
+
+
+def upsert_order_lines(spark: SparkSession, table: str, batch: DataFrame, n_buckets: int = LINE_BUCKETS) -> None:
+    """Merge a batch of order line versions into the keyed table at ``table``.
+
+    The table is partitioned by a hash bucket of the line key. Only buckets
+    the batch touches are read, merged with :func:`merge_latest` and
+    replaced (dynamic partition overwrite); the merged rows are checkpointed
+    first, so the write never reads the files it replaces. A stored line is
+    replaced only by a version that wins the version order, so merging a
+    batch twice, or batches in any order, gives the same table.
+    """
+    work_dir(spark)
+    incoming = current_lines(batch.select(*[f.name for f in schemas.PURCHASE_ORDERS.fields])) \
+        .withColumn("bucket", _line_bucket(n_buckets))
+    stored = read_order_lines(spark, table)
+    touched = incoming.select("bucket").distinct()
+    current = None if stored is None else stored.join(touched, on="bucket", how="left_semi")
+    merged = merge_latest(current, incoming, [*LINE_KEY, "bucket"], VERSION_ORDER).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
+
+
+def purchase_orders_upsert(spark: SparkSession, root: str, n_batches: int = 3) -> DataFrame:
+    """Merge all order line versions into the keyed table in ``n_batches`` batches; return the table."""
+    table = f"{job_path(spark, 'purchase_orders_upsert', root)}/lines"
+    po = read_table(spark, root, "purchase_orders")
+    part = F.pmod(F.xxhash64(*po.columns), F.lit(n_batches))
+    for i in range(n_batches):
+        upsert_order_lines(spark, table, po.where(part == i))
+    return read_order_lines(spark, table).drop("bucket")
+
+
 def with_kilograms(lines: DataFrame) -> DataFrame:
     """Add ``unit_known`` and ``quantity_kg`` (null for unknown units or null quantity)."""
     unit = F.upper(F.trim(F.col("unit")))
@@ -55,17 +109,19 @@ def delivery_times(purchase_orders: DataFrame) -> DataFrame:
                           .withColumn("delivery_at", parse_utc(text))
 
 
-def po_delivery_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Planned delivery text of every order line version, parsed to UTC."""
-    d = delivery_times(read_table(spark, root, "purchase_orders"))
-    return d.select(*LINE_KEY, "modified_date_time", "delivery_date", "delivery_at", "valid")
-
-
-def write_delivery_quarantine(purchase_orders: DataFrame, path: str) -> DataFrame:
-    """Write versions with malformed delivery text, unchanged, to ``path``; return the rest."""
+def write_delivery_quarantine(purchase_orders: DataFrame, path: str) -> None:
+    """Write versions with malformed delivery text, unchanged, to ``path`` (replacing it)."""
     d = delivery_times(purchase_orders)
     d.where(~F.col("valid")).select(*purchase_orders.columns).write.mode("overwrite").parquet(path)
-    return d.where(F.col("valid"))
+
+
+def po_delivery_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Planned delivery text of every order line version, parsed to UTC; versions with
+    malformed text are also written to a quarantine table."""
+    po = read_table(spark, root, "purchase_orders")
+    write_delivery_quarantine(po, f"{job_path(spark, 'po_delivery_dates', root)}/quarantine")
+    d = delivery_times(po)
+    return d.select(*LINE_KEY, "modified_date_time", "delivery_date", "delivery_at", "valid")
 
 
 def line_receipts(receivals: DataFrame) -> DataFrame:
