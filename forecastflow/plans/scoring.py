@@ -119,7 +119,7 @@ def solution_facts(solution: DataFrame) -> SolutionFacts:
         F.count_if(F.abs(w) == F.lit(INF)).alias("inf"))
     row = per_id.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
-        F.count(F.lit(1)).alias("n_ids"),
+        F.count(F.lit(1)).alias("n_ids"),  # a null ID is a target no line can match
         F.count_if(F.col("n") > 1).alias("dups"),
         F.coalesce(F.sum("neg"), F.lit(0)).alias("neg"),
         F.coalesce(F.sum("miss"), F.lit(0)).alias("miss"),
