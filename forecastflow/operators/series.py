@@ -8,7 +8,8 @@ history into one task:
    day of arrival); a ``ROWS`` window computes the sum and position within
    each bucket;
 2. a partial-aggregated ``groupBy(key, bucket)`` gives per-bucket totals, a
-   table whose size is keys times buckets, not rows;
+   table whose size is keys times buckets, not rows (its shuffle carries one
+   partial row per bucket and task);
 3. a window over that small table gives the total of all earlier buckets of
    the key, which is joined back and added.
 
@@ -26,10 +27,6 @@ from pyspark.sql import functions as F
 from forecastflow.functions.numbers import weight_sum
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def totals(df: DataFrame, key: str, value: str, total: str = "total_weight",
            count: str | None = "n_rows") -> DataFrame:
     """Sum of ``value`` per non-null ``key``, skipping null and NaN, 0.0 when none.
@@ -99,6 +96,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], buckets: Sequence[str | Colu
         local = local.withColumn("_local_pos", F.row_number().over(frame))
         bucket_aggs.append(F.count(F.lit(1)).alias("_bucket_rows"))
 
+    # Bucket totals: a map-side combined aggregate (one partial row per bucket
+    # and task is shuffled), then a window over keys x buckets rows only.
     earlier = Window.partitionBy(*keys).orderBy(*bucket_names).rowsBetween(
         Window.unboundedPreceding, -1)
     prefix_cols = []
