@@ -96,3 +96,11 @@ def shift_years(date: Column, years: int | Column) -> Column:
     if isinstance(years, int):
         years = F.lit(years)
     return F.add_months(date, years * 12)
+
+
+# DuckDB SQL for the UTC wall time of ``date_arrival`` text, used by the
+# reference queries that test the jobs (offset applied; no offset means UTC).
+ARRIVAL_UTC_SQL = (
+    "(CASE WHEN regexp_matches(date_arrival, '(Z|[+-][0-9][0-9]:[0-9][0-9])$') "
+    "THEN CAST(CAST(regexp_replace(date_arrival, ' ([+-][0-9][0-9]:[0-9][0-9])$', '\\1') AS TIMESTAMPTZ) "
+    "AT TIME ZONE 'UTC' AS TIMESTAMP) ELSE CAST(date_arrival AS TIMESTAMP) END)")

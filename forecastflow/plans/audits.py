@@ -83,3 +83,36 @@ def mapping_audit(spark: SparkSession, root: str) -> DataFrame:
     names = ["n_rows", "n_rm_ids", "n_duplicate_ids", "n_unknown_rm", "n_bad_window", "n_no_history",
              "min_end", "max_end"]
     return _fold(parts, names, dates=("min_end", "max_end"))
+
+
+# Reference SQL (DuckDB, tables as views) for testing the jobs above.
+MAPPING_AUDIT_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT rm_id) AS n_rm_ids,
+       (SELECT count(*) FROM (SELECT ID FROM prediction_mapping GROUP BY ID HAVING count(*) > 1) d)
+         AS n_duplicate_ids,
+       (SELECT count(*) FROM (SELECT DISTINCT rm_id FROM prediction_mapping) m
+        WHERE rm_id NOT IN (SELECT rm_id FROM materials WHERE rm_id IS NOT NULL)) AS n_unknown_rm,
+       count(*) FILTER (WHERE forecast_start_date > forecast_end_date) AS n_bad_window,
+       (SELECT count(*) FROM (SELECT DISTINCT rm_id FROM prediction_mapping) m
+        WHERE rm_id NOT IN (SELECT rm_id FROM receivals WHERE rm_id IS NOT NULL)) AS n_no_history,
+       min(forecast_end_date) AS min_end, max(forecast_end_date) AS max_end
+FROM prediction_mapping
+"""
+
+SOLUTION_AUDIT_SQL = """
+WITH per AS (SELECT ID, count(*) AS n, any_value(weight) AS weight FROM solution GROUP BY ID),
+mapped AS (
+  SELECT m.rm_id, m.forecast_start_date, m.forecast_end_date, p.weight,
+         lag(p.weight) OVER (PARTITION BY m.rm_id, m.forecast_start_date ORDER BY m.forecast_end_date) AS prev
+  FROM prediction_mapping m JOIN per p ON p.ID = m.ID)
+SELECT count(*) AS n_rows,
+       (SELECT count(*) FROM per WHERE n > 1) AS n_duplicate_ids,
+       count(*) FILTER (WHERE weight IS NULL OR isnan(weight)) AS n_missing_weight,
+       count(*) FILTER (WHERE isinf(weight)) AS n_infinite,
+       count(*) FILTER (WHERE weight < 0) AS n_negative,
+       count(*) FILTER (WHERE ID NOT IN (SELECT ID FROM prediction_mapping)) AS n_unmapped,
+       (SELECT count(DISTINCT ID) FROM prediction_mapping WHERE ID NOT IN (SELECT ID FROM solution WHERE ID IS NOT NULL))
+         AS n_unscored,
+       (SELECT count(*) FROM mapped WHERE isfinite(prev) AND isfinite(weight) AND weight < prev) AS n_decreasing
+FROM solution
+"""

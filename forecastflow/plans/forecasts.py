@@ -134,3 +134,30 @@ def rolling_backtest(spark: SparkSession, root: str, first_year: int = 2011, las
     rows = j.select("year", "ID", "truth", F.inline(forecasts))
     return rows.groupBy(F.col("year").cast("int").alias("year"), "forecast").agg(
         F.count(F.lit(1)).alias("n_ids"), F.avg(pinball(F.col("truth") - F.col("p"), q)).alias("score"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views) for testing the jobs above. The
+# window total is a direct range join here; the job avoids that product.
+
+BACKTEST_TRUTH_SQL = """
+WITH daily AS (
+  SELECT rm_id, CAST(arrival AS DATE) AS day,
+         coalesce(sum(CASE WHEN isnan(net_weight) THEN NULL ELSE net_weight END), 0.0) AS w
+  FROM (SELECT *, CASE WHEN regexp_matches(date_arrival, '(Z|[+-][0-9][0-9]:[0-9][0-9])$')
+                  THEN CAST(CAST(regexp_replace(date_arrival, ' ([+-][0-9][0-9]:[0-9][0-9])$', '\\1')
+                                 AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+                  ELSE CAST(date_arrival AS TIMESTAMP) END AS arrival FROM receivals) r
+  WHERE rm_id IS NOT NULL AND arrival IS NOT NULL GROUP BY 1, 2),
+win AS (
+  SELECT ID, rm_id, CAST(forecast_start_date - INTERVAL 1 YEAR AS DATE) AS window_start,
+         CAST(forecast_end_date - INTERVAL 1 YEAR AS DATE) AS window_end
+  FROM prediction_mapping)
+SELECT win.ID, win.rm_id, win.window_start, win.window_end, coalesce(sum(daily.w), 0.0) AS weight
+FROM win LEFT JOIN daily ON daily.rm_id = win.rm_id AND daily.day BETWEEN win.window_start AND win.window_end
+GROUP BY 1, 2, 3, 4
+"""
+
+ZERO_SUBMISSION_SQL = """
+SELECT DISTINCT ID, 0.0::DOUBLE AS predicted_weight FROM prediction_mapping
+"""

@@ -63,3 +63,15 @@ def alloy_monthly_weight(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count_distinct("rm_id").alias("n_materials"),
                  F.count(F.lit(1)).alias("n_rows"),
                  weight_sum(F.col("net_weight")).alias("total_weight")))
+
+
+# Reference SQL (DuckDB, tables as views) for testing the jobs above.
+MATERIALS_CURRENT_SQL = """
+SELECT rm_id, product_id, product_version, raw_material_alloy, raw_material_format_type, stock_location,
+       updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY rm_id ORDER BY product_version DESC NULLS LAST,
+        updated_at DESC NULLS LAST, product_id DESC NULLS LAST, raw_material_alloy DESC NULLS LAST,
+        raw_material_format_type DESC NULLS LAST, stock_location DESC NULLS LAST) AS rn
+      FROM materials) m
+WHERE rn = 1
+"""

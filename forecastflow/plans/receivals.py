@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecastflow.functions.numbers import nan_to_null, weight_sum
-from forecastflow.functions.timestamps import datetime_text_valid, hours_between, parse_utc, utc_wall_time
+from forecastflow.functions.timestamps import (ARRIVAL_UTC_SQL, datetime_text_valid, hours_between, parse_utc,
+                                               utc_wall_time)
 from forecastflow.operators.latest import latest_per_key
 from forecastflow.plans.deliveries import normalize_receivals
 from forecastflow.sources.tables import read_table
@@ -180,3 +181,67 @@ def approx_weight_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     return (kept.groupBy("rm_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("rm_id", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views) for testing the jobs above.
+
+_ARRIVALS_SQL = f"""
+  SELECT *, {ARRIVAL_UTC_SQL} AS arrival,
+         CASE WHEN isnan(net_weight) THEN NULL ELSE net_weight END AS w
+  FROM receivals"""
+
+DAILY_MATERIAL_WEIGHT_SQL = f"""
+SELECT rm_id, CAST(arrival AS DATE) AS day, count(*) AS n_rows, coalesce(sum(w), 0.0) AS total_weight
+FROM ({_ARRIVALS_SQL}) r WHERE rm_id IS NOT NULL AND arrival IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_MATERIAL_WEIGHT_SQL = f"""
+SELECT rm_id, CAST(date_trunc('month', arrival) AS DATE) AS month, count(*) AS n_rows,
+       coalesce(sum(w), 0.0) AS total_weight
+FROM ({_ARRIVALS_SQL}) r WHERE rm_id IS NOT NULL AND arrival IS NOT NULL GROUP BY 1, 2
+"""
+
+MATERIAL_ACTIVITY_SQL = f"""
+SELECT rm_id, count(*) AS n_rows, count(DISTINCT CAST(arrival AS DATE)) AS n_active_days,
+       min(arrival) AS first_arrival, max(arrival) AS last_arrival, coalesce(sum(w), 0.0) AS total_weight
+FROM ({_ARRIVALS_SQL}) r WHERE rm_id IS NOT NULL GROUP BY rm_id
+"""
+
+SUPPLIER_DELIVERY_STATS_SQL = f"""
+SELECT supplier_id, count(*) AS n_rows, coalesce(sum(w), 0.0) AS total_weight,
+       count(DISTINCT rm_id) AS n_materials, min(arrival) AS first_arrival, max(arrival) AS last_arrival
+FROM ({_ARRIVALS_SQL}) r WHERE supplier_id IS NOT NULL GROUP BY supplier_id
+"""
+
+SUPPLIER_SHARE_SQL = f"""
+WITH per AS (
+  SELECT rm_id, supplier_id, coalesce(sum(w), 0.0) AS weight
+  FROM ({_ARRIVALS_SQL}) r WHERE rm_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY 1, 2)
+SELECT rm_id, supplier_id, weight,
+       CASE WHEN sum(weight) OVER (PARTITION BY rm_id) <> 0
+            THEN weight / sum(weight) OVER (PARTITION BY rm_id) END AS share
+FROM per
+"""
+
+LATE_REGISTRATIONS_SQL = f"""
+SELECT rm_id, purchase_order_id, purchase_order_item_no, receival_item_no, date_arrival, registered_at,
+       delay_hours
+FROM (SELECT rm_id, purchase_order_id, purchase_order_item_no, receival_item_no,
+             arrival AS date_arrival, registered_at,
+             (epoch_us(registered_at) - epoch_us(arrival)) / 3.6e9 AS delay_hours
+      FROM ({_ARRIVALS_SQL}) r) x
+WHERE date_arrival IS NOT NULL AND delay_hours > 48
+"""
+
+RECEIVALS_LATEST_SQL = f"""
+SELECT purchase_order_id, purchase_order_item_no, receival_item_no, rm_id, batch_id,
+       {ARRIVAL_UTC_SQL} AS date_arrival, receival_status, net_weight, supplier_id, registered_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY purchase_order_id, purchase_order_item_no, receival_item_no
+        ORDER BY registered_at DESC NULLS LAST, net_weight DESC NULLS LAST, batch_id DESC NULLS LAST,
+                 rm_id DESC NULLS LAST, supplier_id DESC NULLS LAST, date_arrival DESC NULLS LAST,
+                 receival_status DESC NULLS LAST) AS rn
+      FROM receivals) r
+WHERE rn = 1
+"""

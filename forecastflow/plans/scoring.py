@@ -363,3 +363,68 @@ def missing_summary(spark: SparkSession, root: str, shown: int = 5) -> DataFrame
                        F.when(more, F.lit("...")).otherwise(F.lit("")))
     return counts.join(first, on="submission_id").select(
         "submission_id", "n_missing", "sample", more.alias("more"), message.alias("message"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views) for testing the jobs above.
+
+_PARSED_SQL = r"""
+  SELECT submission_id, team_id, ID, predicted_weight AS predicted_text, t,
+         CASE WHEN t IS NULL OR t IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null',
+                                      'None', '<NA>', '#N/A') THEN 'missing'
+              WHEN regexp_matches(t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                OR regexp_matches(lower(t), '^[+-]?inf(inity)?$') THEN 'number'
+              ELSE 'non_numeric' END AS kind,
+         CASE WHEN regexp_matches(lower(t), '^[+-]?inf(inity)?$')
+                THEN CASE WHEN starts_with(t, '-') THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END
+              WHEN regexp_matches(t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                THEN CAST(t AS DOUBLE) END AS predicted_weight
+  FROM (SELECT *, trim(predicted_weight, E' \t\n\r') AS t FROM submissions) s"""
+
+RELEVANT_PREDICTIONS_SQL = f"""
+SELECT submission_id, team_id, ID, predicted_text, predicted_weight
+FROM ({_PARSED_SQL}) p WHERE ID IN (SELECT ID FROM solution)
+"""
+
+SCHEMA_CHECKS_SQL = f"""
+SELECT submission_id, count(*) AS n_rows, count(*) FILTER (WHERE kind = 'non_numeric') AS n_non_numeric,
+       min(predicted_text) FILTER (WHERE kind = 'non_numeric') AS first_non_numeric,
+       count(*) FILTER (WHERE kind = 'non_numeric') = 0 AS numeric
+FROM ({_PARSED_SQL}) p GROUP BY submission_id
+"""
+
+SCORE_SUBMISSION_SQL = f"""
+WITH parsed AS ({_PARSED_SQL}),
+sol AS (SELECT ID, count(*) AS n_sol, any_value(weight) AS weight FROM solution GROUP BY ID),
+facts AS (
+  SELECT coalesce(sum(n), 0) AS sol_rows, count(*) AS sol_ids, count(*) FILTER (WHERE n > 1) AS sol_dups,
+         coalesce(sum(neg), 0) AS sol_neg, coalesce(sum(miss), 0) AS sol_miss
+  FROM (SELECT ID, count(*) AS n, count(*) FILTER (WHERE weight < 0) AS neg,
+               count(*) FILTER (WHERE weight IS NULL OR isnan(weight)) AS miss
+        FROM solution GROUP BY ID) x),
+g AS (
+  SELECT submission_id, ID, max(team_id) AS team_id, count(*) AS n,
+         count(*) FILTER (WHERE kind = 'non_numeric') AS n_nonnum,
+         count(*) FILTER (WHERE kind = 'number' AND NOT isnan(predicted_weight)) AS n_usable,
+         count(*) FILTER (WHERE predicted_weight < 0) AS n_neg, max(predicted_weight) AS v
+  FROM parsed GROUP BY 1, 2),
+per AS (
+  SELECT g.submission_id, max(g.team_id) AS team_id, sum(g.n_nonnum) AS n_non_numeric,
+         count(*) FILTER (WHERE s.n_sol IS NOT NULL AND g.n > 1) AS sub_dups,
+         count(*) FILTER (WHERE s.n_sol IS NOT NULL AND g.n_usable > 0) AS usable_ids,
+         coalesce(sum(g.n_neg) FILTER (WHERE s.n_sol IS NOT NULL), 0) AS n_neg,
+         sum(greatest(0.2e0 * (s.weight - g.v), (0.2e0 - 1) * (s.weight - g.v)))
+           FILTER (WHERE s.n_sol = 1 AND g.n = 1 AND g.n_usable = 1) AS loss_sum
+  FROM g LEFT JOIN sol s ON s.ID = g.ID GROUP BY g.submission_id),
+st AS (
+  SELECT per.*, facts.*,
+         CASE WHEN n_non_numeric > 0 THEN 'NON_NUMERIC'
+              WHEN sol_dups > 0 OR sub_dups > 0 THEN 'DUPLICATE_ID'
+              WHEN sol_ids - usable_ids > 0 THEN 'MISSING_PREDICTION'
+              WHEN n_neg + sol_neg > 0 THEN 'NEGATIVE_VALUE'
+              WHEN sol_rows = 0 OR sol_miss > 0 OR loss_sum IS NULL OR NOT isfinite(loss_sum / sol_rows)
+                THEN 'NON_FINITE'
+              ELSE 'OK' END AS status
+  FROM per, facts)
+SELECT submission_id, team_id, status, CASE WHEN status = 'OK' THEN loss_sum / sol_rows END AS score FROM st
+"""

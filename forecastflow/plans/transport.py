@@ -60,3 +60,19 @@ def transporter_canonical(spark: SparkSession, root: str) -> DataFrame:
                      F.struct((-F.col("n")).alias("neg_n"), F.col("spelling").alias("s")))).alias("_best"))
     return out.select("name", F.when(F.col("name").isNotNull(), F.col("_best")["s"]).alias("display"),
                       "n_weighings", "n_variants")
+
+
+# Reference SQL (DuckDB, tables as views) for testing the jobs above.
+TRANSPORT_ORPHANS_SQL = """
+WITH w AS (SELECT DISTINCT transport_id, purchase_order_id, purchase_order_item_no, receival_item_no
+           FROM transportation)
+SELECT transport_id, purchase_order_id, purchase_order_item_no, receival_item_no,
+       CASE WHEN purchase_order_id IS NULL OR purchase_order_item_no IS NULL OR receival_item_no IS NULL
+            THEN 'null_key' ELSE 'no_receival' END AS reason
+FROM w
+WHERE purchase_order_id IS NULL OR purchase_order_item_no IS NULL OR receival_item_no IS NULL
+   OR NOT EXISTS (SELECT 1 FROM receivals r
+                  WHERE r.purchase_order_id = w.purchase_order_id
+                    AND r.purchase_order_item_no = w.purchase_order_item_no
+                    AND r.receival_item_no = w.receival_item_no)
+"""
