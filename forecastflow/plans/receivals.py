@@ -89,12 +89,22 @@ def late_registrations(spark: SparkSession, root: str, hours: float = LATE_HOURS
             .where(F.col("date_arrival").isNotNull() & (F.col("delay_hours") > hours)))
 
 
+def _calendar_weights(receivals: DataFrame, period) -> DataFrame:
+    # Rows with a null arrival form one group per material that is dropped
+    # after the aggregate: filtering on the parsed arrival before it would
+    # parse each row twice (the filter is pushed below the projection).
+    parsed = receivals.where(F.col("rm_id").isNotNull()).select(
+        "rm_id", period(F.to_date(utc_wall_time(F.col("date_arrival"), "date_arrival"))).alias("_p"),
+        "net_weight")
+    return (parsed.groupBy("rm_id", "_p")
+            .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight"))
+            .where(F.col("_p").isNotNull()))
+
+
 def daily_weights(receivals: DataFrame) -> DataFrame:
     """Weight and rows per material and UTC arrival day (null material or arrival left out)."""
-    n = normalize_receivals(receivals)
-    return (n.where(F.col("rm_id").isNotNull() & F.col("date_arrival").isNotNull())
-            .groupBy("rm_id", F.to_date("date_arrival").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight")))
+    return _calendar_weights(receivals, lambda d: d).select(
+        "rm_id", F.col("_p").alias("day"), "n_rows", "total_weight")
 
 
 def daily_material_weight(spark: SparkSession, root: str) -> DataFrame:
@@ -104,10 +114,8 @@ def daily_material_weight(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_material_weight(spark: SparkSession, root: str) -> DataFrame:
     """Received weight and delivery count per material and UTC calendar month."""
-    n = normalize_receivals(_receivals(spark, root))
-    return (n.where(F.col("rm_id").isNotNull() & F.col("date_arrival").isNotNull())
-            .groupBy("rm_id", F.trunc(F.to_date("date_arrival"), "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight")))
+    return _calendar_weights(_receivals(spark, root), lambda d: F.trunc(d, "month")).select(
+        "rm_id", F.col("_p").alias("month"), "n_rows", "total_weight")
 
 
 def year_to_date_weight(spark: SparkSession, root: str) -> DataFrame:

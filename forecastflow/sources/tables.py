@@ -38,11 +38,36 @@ def conform(df: DataFrame, declared: StructType, table: str = "table") -> DataFr
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+# Tables whose rows carry text that every job parses, with a key that spreads
+# them evenly: small scans of these are spread over all cores (see spread_scan).
+SPREAD_KEYS = {
+    "receivals": ("purchase_order_id", "purchase_order_item_no", "receival_item_no"),
+    "submissions": ("submission_id", "ID"),
+    "purchase_orders": ("purchase_order_id", "purchase_order_item_no"),
+}
+
+
+def spread_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-repartition a scan that yields fewer partitions than the session's parallelism.
+
+    A large table is read as many splits and is returned unchanged. A file
+    with a single row group is one split however big it is, and per-row
+    parsing after it would run in one task; one shuffle spreads it first.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                declared: StructType | None = None) -> DataFrame:
     """Read table ``name`` of a data set folder and conform it to its declared schema."""
     declared = declared or schemas.DECLARED[name]
-    return conform(spark.read.parquet(table_path(root, name)), declared, name)
+    df = conform(spark.read.parquet(table_path(root, name)), declared, name)
+    if name in SPREAD_KEYS:
+        df = spread_scan(df, SPREAD_KEYS[name])
+    return df
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
