@@ -21,7 +21,7 @@ from forecastflow.functions.timestamps import shift_years
 from forecastflow.operators.series import running_sum
 from forecastflow.plans.receivals import daily_weights
 from forecastflow.plans.scoring import Q, submission_checks, typed_predictions
-from forecastflow.session import fresh_path
+from forecastflow.session import fresh_path, work_dir
 from forecastflow.sources.csv import read_submission_csv, write_csv
 from forecastflow.sources.tables import read_table
 
@@ -32,14 +32,21 @@ def window_totals(daily: DataFrame, windows: DataFrame, ids: Sequence[str],
 
     ``daily`` has rm_id, day, total_weight; ``windows`` has ``ids``, rm_id,
     ``start`` and ``end``. Output: ``ids`` and ``weight`` (0.0 with no deliveries).
+
+    The daily series and the cumulative weight at the bounds are each read
+    several times; both are bounded by materials times days, so they are
+    checkpointed to the session's checkpoint folder, which computes them once
+    and keeps the plan small.
     """
+    work_dir(windows.sparkSession)
+    daily = daily.select("rm_id", "day", "total_weight").checkpoint()
     bounds = (windows.select("rm_id", F.date_sub(F.col(start), 1).alias("day"))
               .unionByName(windows.select("rm_id", F.col(end).alias("day"))).distinct())
     series = (daily.select("rm_id", "day", F.col("total_weight").alias("v"), F.lit(0).alias("is_bound"))
               .unionByName(bounds.select("rm_id", "day", F.lit(0.0).alias("v"), F.lit(1).alias("is_bound"))))
     cum = running_sum(series, ["rm_id"], [F.year("day")], [F.col("day"), F.col("is_bound")], "v",
                       sum_col="cum")
-    at = cum.where(F.col("is_bound") == 1).select("rm_id", "day", "cum")
+    at = cum.where(F.col("is_bound") == 1).select("rm_id", "day", "cum").checkpoint()
     at_end = at.select("rm_id", F.col("day").alias("_end"), F.col("cum").alias("_ce"))
     at_before = at.select("rm_id", F.col("day").alias("_before"), F.col("cum").alias("_cs"))
     w = windows.select(*ids, "rm_id", F.col(end).alias("_end"), F.date_sub(F.col(start), 1).alias("_before"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecastflow.functions.numbers import weight_sum
 from forecastflow.functions.text import canonical_name
 from forecastflow.operators.latest import latest_per_key
+from forecastflow.functions.timestamps import utc_wall_time
 from forecastflow.plans.deliveries import normalize_receivals
 from forecastflow.sources.tables import read_table
 
@@ -50,19 +51,25 @@ def receivals_with_materials(spark: SparkSession, root: str) -> DataFrame:
 def alloy_monthly_weight(spark: SparkSession, root: str) -> DataFrame:
     """Received weight per unified alloy name and UTC month.
 
-    The alloy name is canonicalised on the current master data (one row per
-    material) before the join, so the Python step sees hundreds of names,
-    not every receival.
+    Receivals are first reduced to one row per (material, month), combined
+    map-side, so a hot material costs one partial row per task and month;
+    the alloy name is canonicalised on the current master data (one row per
+    material) and joined to that small table.
     """
     receivals = read_table(spark, root, "receivals")
+    month = F.trunc(F.to_date(utc_wall_time(F.col("date_arrival"), "date_arrival")), "month")
+    per_material = (receivals.select("rm_id", month.alias("month"), "net_weight")
+                    .groupBy("rm_id", "month")
+                    .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("w"),
+                         F.count("month").alias("_dated"))
+                    .where(F.col("_dated") > 0))
     current = current_materials(read_table(spark, root, "materials")).select(
         "rm_id", canonical_name(F.col("raw_material_alloy")).alias("alloy"))
-    n = normalize_receivals(receivals).where(F.col("date_arrival").isNotNull())
-    joined = n.join(current, on="rm_id", how="left")
-    return (joined.groupBy("alloy", F.trunc(F.to_date("date_arrival"), "month").alias("month"))
-            .agg(F.count_distinct("rm_id").alias("n_materials"),
-                 F.count(F.lit(1)).alias("n_rows"),
-                 weight_sum(F.col("net_weight")).alias("total_weight")))
+    joined = per_material.join(current, on="rm_id", how="left")
+    return joined.groupBy("alloy", "month").agg(
+        F.count_distinct("rm_id").alias("n_materials"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("w").alias("total_weight"))
 
 
 # Reference SQL (DuckDB, tables as views) for testing the jobs above.

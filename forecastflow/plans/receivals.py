@@ -30,13 +30,15 @@ def latest_receivals(receivals: DataFrame) -> DataFrame:
 
     Ties on ``registered_at`` go to the greatest weight (NaN above numbers,
     null lowest), then batch, material, supplier, arrival text and status.
-    ``date_arrival`` becomes UTC wall time; every row's text is checked.
+    ``date_arrival`` of the chosen version becomes UTC wall time (malformed
+    text fails the job); it is parsed after the choice, so jobs that do not
+    use the arrival never parse it.
     """
-    checked = receivals.withColumn("_arrival", utc_wall_time(F.col("date_arrival"), "date_arrival"))
     order = ["registered_at", "net_weight", "batch_id", "rm_id", "supplier_id", "date_arrival",
-             "receival_status", "_arrival"]
-    latest = latest_per_key(checked, RECEIVAL_KEY, order)
-    return latest.select(*RECEIVAL_KEY, "rm_id", "batch_id", F.col("_arrival").alias("date_arrival"),
+             "receival_status"]
+    latest = latest_per_key(receivals, RECEIVAL_KEY, order)
+    return latest.select(*RECEIVAL_KEY, "rm_id", "batch_id",
+                         utc_wall_time(F.col("date_arrival"), "date_arrival").alias("date_arrival"),
                          "receival_status", "net_weight", "supplier_id", "registered_at")
 
 
@@ -91,14 +93,16 @@ def late_registrations(spark: SparkSession, root: str, hours: float = LATE_HOURS
 
 def _calendar_weights(receivals: DataFrame, period) -> DataFrame:
     # Rows with a null arrival form one group per material that is dropped
-    # after the aggregate: filtering on the parsed arrival before it would
-    # parse each row twice (the filter is pushed below the projection).
+    # after the aggregate, by a test on an aggregate value: a filter on the
+    # parsed arrival (or on the grouping key) is pushed below the projection
+    # and would parse each row twice.
     parsed = receivals.where(F.col("rm_id").isNotNull()).select(
         "rm_id", period(F.to_date(utc_wall_time(F.col("date_arrival"), "date_arrival"))).alias("_p"),
         "net_weight")
     return (parsed.groupBy("rm_id", "_p")
-            .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight"))
-            .where(F.col("_p").isNotNull()))
+            .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight"),
+                 F.count("_p").alias("_dated"))
+            .where(F.col("_dated") > 0).drop("_dated"))
 
 
 def daily_weights(receivals: DataFrame) -> DataFrame:
