@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from forecastflow.functions.text import canonical_name_py
 from forecastflow.plans import forecasts, leaderboard

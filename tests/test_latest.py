@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from forecastflow.operators.latest import latest_per_key, merge_latest
 from forecastflow.plans import orders

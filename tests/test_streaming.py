@@ -1,6 +1,5 @@
 import datetime as dt
 
-from forecastflow.plans.receivals import daily_weights
 from forecastflow.sources import schemas
 from forecastflow.streaming.receivals import run_daily_totals, run_running_totals
 
