@@ -21,7 +21,7 @@ from forecastflow.functions.timestamps import shift_years
 from forecastflow.operators.series import running_sum
 from forecastflow.plans.receivals import daily_weights
 from forecastflow.plans.scoring import Q, submission_checks, typed_predictions
-from forecastflow.session import fresh_path, work_dir
+from forecastflow.session import job_path, work_dir
 from forecastflow.sources.csv import read_submission_csv, write_csv
 from forecastflow.sources.tables import read_table
 
@@ -101,8 +101,9 @@ def zero_forecast(mapping: DataFrame) -> DataFrame:
 
 
 def zero_submission(spark: SparkSession, root: str) -> DataFrame:
-    """Write the all-zero sample submission as one headed CSV file and read it back."""
-    path = fresh_path(spark, "zero_submission")
+    """Write the all-zero sample submission as one headed CSV file (replacing the
+    previous one for the same input) and read it back."""
+    path = f"{job_path(spark, 'zero_submission', root)}/sample_submission"
     write_csv(zero_forecast(read_table(spark, root, "prediction_mapping")), path, single_file=True)
     return read_submission_csv(spark, path)
 
