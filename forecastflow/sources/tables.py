@@ -60,16 +60,61 @@ def spread_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return df.repartition(parallelism, *keys)
 
 
+# Where a competition data set keeps its CSV exports, relative to its folder,
+# and the file names used for each table (one export is spelled "transportaton").
+CSV_FOLDERS = ("", "kernel", "extended", "data", "data/kernel", "data/extended")
+CSV_NAMES = {"transportation": ("transportation", "transportaton")}
+
+
+def _missing_path(error: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
+def _read_csv_export(spark: SparkSession, root: str, name: str, declared: StructType) -> DataFrame | None:
+    from forecastflow.sources.csv import read_csv_table
+    for folder in CSV_FOLDERS:
+        for file_name in CSV_NAMES.get(name, (name,)):
+            path = "/".join(p for p in (root.rstrip("/"), folder, f"{file_name}.csv") if p)
+            try:
+                return read_csv_table(spark, path, declared)
+            except AnalysisException as error:
+                if not _missing_path(error):
+                    raise
+    return None
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                declared: StructType | None = None) -> DataFrame:
-    """Read table ``name`` of a data set folder and conform it to its declared schema."""
+    """Read table ``name`` of a data set folder and conform it to its declared schema.
+
+    The table is ``<root>/<name>.parquet``; when that does not exist, a
+    headed CSV export ``<name>.csv`` in the folder or its ``kernel`` /
+    ``extended`` subfolders is read instead, binding columns by header name.
+    """
     declared = declared or schemas.DECLARED[name]
-    df = conform(spark.read.parquet(table_path(root, name)), declared, name)
+    try:
+        df = conform(spark.read.parquet(table_path(root, name)), declared, name)
+    except AnalysisException as error:
+        if not _missing_path(error):
+            raise
+        df = _read_csv_export(spark, root, name, declared)
+        if df is None:
+            raise
     if name in SPREAD_KEYS:
         df = spread_scan(df, SPREAD_KEYS[name])
     return df
 
 
+def read_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All tables of a data set folder by name; absent optional tables are left out."""
+    tables = {name: read_table(spark, root, name) for name in schemas.REQUIRED_TABLES}
+    for name in (*schemas.OPTIONAL_TABLES, "submissions"):
+        df = try_read_table(spark, root, name)
+        if df is not None:
+            tables[name] = df
+    return tables
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table as stored, without a declared schema (shared benchmark tables)."""
     return spark.read.parquet(table_path(root, name))
@@ -81,6 +126,6 @@ def try_read_table(spark: SparkSession, root: str, name: str,
     try:
         return read_table(spark, root, name, declared)
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+        if _missing_path(error):
             return None
         raise
