@@ -21,13 +21,10 @@ block, and every step is an equi-join or a map-side-combined aggregate.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BLOCKS = 256
-TARGET_BLOCK_SIZE = 256
 
 
 def _block_of(bounds: list, key: Column) -> Column:
@@ -43,17 +40,14 @@ def missing_keys(groups: DataFrame, group: str, present: DataFrame, universe: Da
     non-null key of ``universe`` that ``present`` does not pair with that group.
 
     ``present`` has columns ``group`` and ``key``; pairs whose key is outside
-    the universe are ignored. Runs two small eager jobs on the universe (its
-    size and its block bounds); everything else is lazy.
+    the universe are ignored. One small eager job computes the block bounds
+    of the universe; everything else is lazy.
     """
     u = universe.select(key).where(F.col(key).isNotNull()).distinct()
-    n = u.count()
     schema_cols = [F.col(group), F.col(key)]
-    if n == 0:
-        return groups.select(group, F.lit(None).cast(universe.schema[key].dataType).alias(key)).limit(0)
-    n_blocks = max(1, min(max_blocks, math.ceil(n / TARGET_BLOCK_SIZE)))
-    probs = [i / n_blocks for i in range(1, n_blocks)]
-    bounds = sorted(set(u.approxQuantile(key, probs, 1.0 / (4 * n_blocks)))) if probs else []
+    probs = [i / max_blocks for i in range(1, max_blocks)]
+    # At most max_blocks - 1 cut points; a small universe yields fewer distinct ones.
+    bounds = sorted(set(u.approxQuantile(key, probs, 1.0 / (4 * max_blocks)))) if probs else []
     last_block = len(bounds)
 
     ub = u.withColumn("_block", _block_of(bounds, F.col(key)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastflow.functions.numbers import nan_to_null
-from forecastflow.functions.timestamps import datetime_text_valid, parse_utc
+from forecastflow.functions.timestamps import datetime_text_valid, in_period, parse_utc
 from forecastflow.plans.scoring import parse_submissions
 from forecastflow.session import job_path
 from forecastflow.sources import schemas
@@ -55,6 +55,21 @@ def read_curated(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*CURATED_COLUMNS)
 
 
+def curated_period(spark: SparkSession, table: str, start: str, end: str) -> DataFrame:
+    """Curated receivals with UTC arrival in ``[start, end)``.
+
+    The month bounds prune the ``arrival_month`` partitions and the exact
+    bounds on the stored ``TIMESTAMP_NTZ`` arrival reach the parquet scan,
+    so a 150-day period reads five or six monthly partitions, not the whole
+    history, and no text is parsed again.
+    """
+    first_month, last_month = start[:7], end[:7]
+    rows = spark.read.parquet(table)
+    kept = rows.where((F.col("arrival_month") >= first_month) & (F.col("arrival_month") <= last_month)
+                      & in_period(F.col("date_arrival"), start, end))
+    return kept.select(*CURATED_COLUMNS)
+
+
 def receivals_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Type and normalise raw receivals into a curated table with a quarantine."""
     base = job_path(spark, "receivals_ingest", root)
@@ -101,6 +116,8 @@ def load_incrementally(spark: SparkSession, receivals: DataFrame, base: str, bat
     ``i`` is recorded as committed; a restart skips committed batches and
     rewrites a batch that was cut short, so no row is lost or repeated.
     ``stop_after`` ends the run after that many batches (a planned stop).
+    Receivals are exported in ``registered_at`` order, so each batch's range
+    filter skips the row groups of other batches through parquet statistics.
     """
     plan_path, progress_path = f"{base}/_plan", f"{base}/_progress"
     plan = _read_json(spark, plan_path)

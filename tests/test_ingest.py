@@ -74,3 +74,13 @@ def test_zero_submission_scores_q_times_mean(spark, scratch):
     typed = scoring.typed_predictions(zero, submission_id=F.lit(1).cast("bigint"))
     r = scoring.submission_checks(typed, spark.read.parquet(f"{root}/solution.parquet")).collect()[0]
     assert r.status == "OK" and math.isclose(r.score, 0.2 * 55.0)
+
+
+def test_curated_period_prunes_months(spark, scratch):
+    root = write_tables(spark, f"{scratch}/data", {"receivals": _receivals()})
+    ingest.receivals_ingest(spark, root)
+    table = f"{ingest.job_path(spark, 'receivals_ingest', root)}/curated"
+    p = ingest.curated_period(spark, table, "2014-01-01 00:00:00", "2014-02-01 00:00:00")
+    assert p.count() == 11
+    plan = p._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_month" in plan and "GreaterThanOrEqual(date_arrival" in plan
