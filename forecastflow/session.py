@@ -4,9 +4,7 @@ shared work folder used for checkpoints and written tables."""
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,12 +55,6 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the work folder for one run of a job."""
-    base = work_dir(spark)
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def job_path(spark: SparkSession, job: str, source: str) -> str:
     """A stable path under the work folder for ``job`` run on input ``source``.
 
@@ -71,12 +63,3 @@ def job_path(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/forecastflow/{job}/{digest}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

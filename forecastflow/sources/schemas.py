@@ -51,9 +51,6 @@ PREDICTION_MAPPING = columns(
 
 SOLUTION = columns("ID BIGINT, weight DOUBLE")
 
-# A forecast file as uploaded: target id and predicted kilograms.
-SUBMISSION_FILE = columns("ID BIGINT, predicted_weight DOUBLE")
-
 DECLARED = {
     "receivals": RECEIVALS,
     "purchase_orders": PURCHASE_ORDERS,

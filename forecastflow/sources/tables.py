@@ -115,11 +115,6 @@ def read_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table as stored, without a declared schema (shared benchmark tables)."""
-    return spark.read.parquet(table_path(root, name))
-
-
 def try_read_table(spark: SparkSession, root: str, name: str,
                    declared: StructType | None = None) -> DataFrame | None:
     """Like :func:`read_table`, but None when the table's path does not exist."""
