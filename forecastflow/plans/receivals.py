@@ -257,3 +257,24 @@ FROM (SELECT *, row_number() OVER (
       FROM receivals) r
 WHERE rn = 1
 """
+
+
+def supplier_weight_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and UTC month with deliveries: weight received and its change from
+    the same month one year earlier (null when that month had no deliveries).
+
+    Monthly totals come from one map-side combined aggregate; the year-earlier
+    value is an equi-join of that small table with itself shifted by 12 months.
+    """
+    r = _receivals(spark, root).where(F.col("supplier_id").isNotNull())
+    month = F.trunc(F.to_date(utc_wall_time(F.col("date_arrival"), "date_arrival")), "month")
+    monthly = (r.select("supplier_id", month.alias("month"), "net_weight")
+               .groupBy("supplier_id", "month")
+               .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("weight"),
+                    F.count("month").alias("_dated"))
+               .where(F.col("_dated") > 0).drop("_dated"))
+    prior = monthly.select("supplier_id", F.add_months("month", 12).alias("month"),
+                           F.col("weight").alias("weight_year_before"))
+    j = monthly.join(prior, on=["supplier_id", "month"], how="left")
+    return j.select("supplier_id", "month", "n_rows", "weight", "weight_year_before",
+                    (F.col("weight") - F.col("weight_year_before")).alias("change"))

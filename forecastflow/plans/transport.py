@@ -76,3 +76,24 @@ WHERE purchase_order_id IS NULL OR purchase_order_item_no IS NULL OR receival_it
                     AND r.purchase_order_item_no = w.purchase_order_item_no
                     AND r.receival_item_no = w.receival_item_no)
 """
+
+
+def weighing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per current receival: its registered weight next to the truck weighings of its key.
+
+    One row per receival key (latest registered version). n_weighings counts
+    distinct weighings of the key; weighed_net sums their gross minus tare
+    (null when none has both weights); diff = weighed_net - net_weight.
+    Weighings are aggregated per key before the join, so a key weighed many
+    times costs one row on the join's build side.
+    """
+    w = weighings(read_table(spark, root, "transportation"))
+    net = F.col("gross_weight") - F.col("tare_weight")
+    per_key = w.groupBy(*RECEIVAL_KEY).agg(
+        F.count(F.lit(1)).alias("n_weighings"),
+        F.sum(F.when(~is_missing(net), net)).alias("weighed_net"))
+    r = latest_receivals(read_table(spark, root, "receivals")).select(*RECEIVAL_KEY, "rm_id", "net_weight")
+    j = r.join(per_key, on=RECEIVAL_KEY, how="left")
+    return j.select(*RECEIVAL_KEY, "rm_id", "net_weight",
+                    F.coalesce(F.col("n_weighings"), F.lit(0)).alias("n_weighings"), "weighed_net",
+                    (F.col("weighed_net") - F.col("net_weight")).alias("diff"))

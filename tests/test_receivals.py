@@ -2,6 +2,8 @@
 
 import math
 
+import math
+
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -63,3 +65,30 @@ def test_orphan_weighings_match_pandas(spark, data_dir):
             want[row.transport_id] = "no_receival"
     got = {x.transport_id: x.reason for x in transport.transport_orphans(spark, f"{data_dir}/odd").collect()}
     assert got == want
+
+
+def test_supplier_weight_trend_matches_pandas(spark, data_dir):
+    r = _raw(data_dir).dropna(subset=["supplier_id", "date_arrival"])
+    text = r["date_arrival"].str.replace(r" ([+-]\d\d:\d\d)$", r"\1", regex=True)
+    r["month"] = pd.to_datetime(text, utc=True, format="ISO8601").dt.tz_localize(None).dt.to_period("M")
+    monthly = r.groupby(["supplier_id", "month"])["net_weight"].sum(min_count=0)
+    got = {(x.supplier_id, x.month.strftime("%Y-%m")): x for x in
+           receivals.supplier_weight_trend(spark, f"{data_dir}/odd").collect()}
+    assert len(got) == len(monthly)
+    for (sup, month), w in monthly.items():
+        row = got[(int(sup), str(month))]
+        assert math.isclose(row.weight, w, rel_tol=1e-9, abs_tol=1e-6)
+        before = monthly.get((sup, month - 12))
+        assert (row.weight_year_before is None) == (before is None)
+
+
+def test_weighing_reconciliation_counts(spark, data_dir):
+    t = pd.read_parquet(f"{data_dir}/odd/transportation.parquet").drop_duplicates("transport_id")
+    t = t.dropna(subset=KEY)
+    counts = t.groupby(KEY).size()
+    got = transport.weighing_reconciliation(spark, f"{data_dir}/odd").collect()
+    keys = {tuple(x[k] for k in KEY) for x in got}
+    assert len(keys) == len(got) == len(_raw(data_dir)[KEY].drop_duplicates())
+    for x in got:
+        key = tuple(x[k] for k in KEY)
+        assert x.n_weighings == int(counts.get(key, 0))
