@@ -2,8 +2,6 @@
 
 import math
 
-import math
-
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
