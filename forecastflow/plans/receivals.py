@@ -92,17 +92,17 @@ def late_registrations(spark: SparkSession, root: str, hours: float = LATE_HOURS
 
 
 def _calendar_weights(receivals: DataFrame, period) -> DataFrame:
-    # Rows with a null arrival form one group per material that is dropped
-    # after the aggregate, by a test on an aggregate value: a filter on the
-    # parsed arrival (or on the grouping key) is pushed below the projection
-    # and would parse each row twice.
-    parsed = receivals.where(F.col("rm_id").isNotNull()).select(
+    # Rows with a null arrival or a null material form groups that are
+    # dropped after the aggregate, by tests on aggregate values: a filter on
+    # the parsed arrival (or on a grouping key) is pushed below the
+    # projection and would parse each row twice, or skip checking its text.
+    parsed = receivals.select(
         "rm_id", period(F.to_date(utc_wall_time(F.col("date_arrival"), "date_arrival"))).alias("_p"),
         "net_weight")
     return (parsed.groupBy("rm_id", "_p")
             .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight"),
-                 F.count("_p").alias("_dated"))
-            .where(F.col("_dated") > 0).drop("_dated"))
+                 F.count("_p").alias("_dated"), F.count("rm_id").alias("_keyed"))
+            .where((F.col("_dated") > 0) & (F.col("_keyed") > 0)).drop("_dated", "_keyed"))
 
 
 def daily_weights(receivals: DataFrame) -> DataFrame:
@@ -143,24 +143,26 @@ def year_to_date_weight(spark: SparkSession, root: str) -> DataFrame:
 
 def material_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per material: deliveries, active days, first and last arrival, total weight."""
-    n = normalize_receivals(_receivals(spark, root)).where(F.col("rm_id").isNotNull())
+    n = normalize_receivals(_receivals(spark, root))
     a = F.col("date_arrival")
     return n.groupBy("rm_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.to_date(a)).alias("n_active_days"),
         F.min(a).alias("first_arrival"), F.max(a).alias("last_arrival"),
-        weight_sum(F.col("net_weight")).alias("total_weight"))
+        weight_sum(F.col("net_weight")).alias("total_weight"),
+        F.count("rm_id").alias("_keyed")).where(F.col("_keyed") > 0).drop("_keyed")
 
 
 def supplier_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier: deliveries, weight, materials supplied and the delivery period."""
-    n = normalize_receivals(_receivals(spark, root)).where(F.col("supplier_id").isNotNull())
+    n = normalize_receivals(_receivals(spark, root))
     a = F.col("date_arrival")
     return n.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         weight_sum(F.col("net_weight")).alias("total_weight"),
         F.count_distinct("rm_id").alias("n_materials"),
-        F.min(a).alias("first_arrival"), F.max(a).alias("last_arrival"))
+        F.min(a).alias("first_arrival"), F.max(a).alias("last_arrival"),
+        F.count("supplier_id").alias("_keyed")).where(F.col("_keyed") > 0).drop("_keyed")
 
 
 def supplier_share(spark: SparkSession, root: str) -> DataFrame:
@@ -178,10 +180,11 @@ def supplier_share(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_suppliers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct suppliers and arrival days per material (HyperLogLog++)."""
-    n = normalize_receivals(_receivals(spark, root)).where(F.col("rm_id").isNotNull())
+    n = normalize_receivals(_receivals(spark, root))
     return n.groupBy("rm_id").agg(
         F.approx_count_distinct("supplier_id", rsd).cast("double").alias("n_suppliers"),
-        F.approx_count_distinct(F.to_date("date_arrival"), rsd).cast("double").alias("n_days"))
+        F.approx_count_distinct(F.to_date("date_arrival"), rsd).cast("double").alias("n_days"),
+        F.count("rm_id").alias("_keyed")).where(F.col("_keyed") > 0).drop("_keyed")
 
 
 def approx_weight_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -266,13 +269,13 @@ def supplier_weight_trend(spark: SparkSession, root: str) -> DataFrame:
     Monthly totals come from one map-side combined aggregate; the year-earlier
     value is an equi-join of that small table with itself shifted by 12 months.
     """
-    r = _receivals(spark, root).where(F.col("supplier_id").isNotNull())
+    r = _receivals(spark, root)
     month = F.trunc(F.to_date(utc_wall_time(F.col("date_arrival"), "date_arrival")), "month")
     monthly = (r.select("supplier_id", month.alias("month"), "net_weight")
                .groupBy("supplier_id", "month")
                .agg(F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("weight"),
-                    F.count("month").alias("_dated"))
-               .where(F.col("_dated") > 0).drop("_dated"))
+                    F.count("month").alias("_dated"), F.count("supplier_id").alias("_keyed"))
+               .where((F.col("_dated") > 0) & (F.col("_keyed") > 0)).drop("_dated", "_keyed"))
     prior = monthly.select("supplier_id", F.add_months("month", 12).alias("month"),
                            F.col("weight").alias("weight_year_before"))
     j = monthly.join(prior, on=["supplier_id", "month"], how="left")

@@ -29,7 +29,7 @@ def test_scoring_has_no_cross_product_or_python(spark, data_dir):
             assert bad not in plan, (job.__name__, bad)
 
 
-def test_daily_weights_parse_once(spark, data_dir):
+def test_daily_weights_parse_every_row_once(spark, data_dir):
     plan = executed(receivals.daily_material_weight(spark, f"{data_dir}/sf0.01"))
     assert plan.count("RLIKE(trim(date_arrival") == 1
-    assert "DataFilters: [isnotnull(rm_id" in plan
+    assert "DataFilters: [isnotnull(rm_id" not in plan
