@@ -28,10 +28,14 @@ MAX_BLOCKS = 256
 
 
 def _block_of(bounds: list, key: Column) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= key))
+    """Number of ``bounds`` (sorted) that are <= ``key``: a binary search written as
+    nested CASE expressions, so each row costs log2(len(bounds)) compiled comparisons."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= F.lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+    return search(0, len(bounds))
 
 
 def missing_keys(groups: DataFrame, group: str, present: DataFrame, universe: DataFrame,

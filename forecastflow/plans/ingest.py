@@ -95,11 +95,18 @@ def _write_json(spark: SparkSession, rows: list[dict], path: str) -> None:
          .coalesce(1).write.mode("overwrite").text(path)
 
 
-def batch_bounds(receivals: DataFrame, batch_rows: int) -> list[int]:
+MAX_BATCHES = 10_000
+
+
+def batch_bounds(receivals: DataFrame, batch_rows: int, max_batches: int = MAX_BATCHES) -> list[int]:
     """Cut points (epoch microseconds of ``registered_at``) for batches of about
-    ``batch_rows`` rows; rows sharing a registration time stay in one batch."""
+    ``batch_rows`` rows; rows sharing a registration time stay in one batch.
+
+    At most ``max_batches`` batches are planned, so the plan the driver keeps
+    stays small; beyond that, batches grow with the data instead.
+    """
     n = receivals.count()
-    n_batches = max(1, -(-n // batch_rows))
+    n_batches = max(1, min(max_batches, -(-n // batch_rows)))
     if n_batches == 1:
         return []
     micros = receivals.select(F.unix_micros("registered_at").alias("t"))
