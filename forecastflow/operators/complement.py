@@ -21,21 +21,25 @@ block, and every step is an equi-join or a map-side-combined aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BLOCKS = 256
 
 
-def _block_of(bounds: list, key: Column) -> Column:
-    """Number of ``bounds`` (sorted) that are <= ``key``: a binary search written as
-    nested CASE expressions, so each row costs log2(len(bounds)) compiled comparisons."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= F.lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-    return search(0, len(bounds))
+def _with_block(df: DataFrame, key: str, bounds: list) -> DataFrame:
+    """Add ``_block`` = number of ``bounds`` (sorted, distinct) that are <= ``key``.
+
+    Spark ML's Bucketizer finds the block by binary search over the split
+    points, so a row costs log2(len(bounds)) comparisons.
+    """
+    if not bounds:
+        return df.withColumn("_block", F.lit(0))
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    keyed = df.withColumn("_key_value", F.col(key).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket").transform(keyed)
+    return bucketed.withColumn("_block", F.col("_bucket").cast("int")).drop("_key_value", "_bucket")
 
 
 def missing_keys(groups: DataFrame, group: str, present: DataFrame, universe: DataFrame,
@@ -54,11 +58,11 @@ def missing_keys(groups: DataFrame, group: str, present: DataFrame, universe: Da
     bounds = sorted(set(u.approxQuantile(key, probs, 1.0 / (4 * max_blocks)))) if probs else []
     last_block = len(bounds)
 
-    ub = u.withColumn("_block", _block_of(bounds, F.col(key)))
+    ub = _with_block(u, key, bounds)
     block_sizes = ub.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
     pairs = (present.select(group, key).where(F.col(key).isNotNull()).distinct()
              .join(u, on=key, how="left_semi"))
-    per_block = (pairs.withColumn("_block", _block_of(bounds, F.col(key)))
+    per_block = (_with_block(pairs, key, bounds)
                  .groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_have")))
     partly = (per_block.join(block_sizes, on="_block")
               .where(F.col("_have") < F.col("_size")).select(group, "_block"))
