@@ -47,7 +47,24 @@ SPREAD_KEYS = {
 }
 
 
-def spread_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+# Stored schema and scan partition count per (application, path). Input
+# tables are read-only while jobs run; caching saves a schema-inference job
+# and a scan planning step each time a job reads the same table again.
+_SCAN_INFO: dict[tuple[str, str], tuple[StructType, int]] = {}
+
+
+def _scan(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    key = (spark.sparkContext.applicationId, path)
+    if key in _SCAN_INFO:
+        schema, n_partitions = _SCAN_INFO[key]
+        return spark.read.schema(schema).parquet(path), n_partitions
+    df = spark.read.parquet(path)
+    n_partitions = df.rdd.getNumPartitions()
+    _SCAN_INFO[key] = (df.schema, n_partitions)
+    return df, n_partitions
+
+
+def spread_scan(df: DataFrame, keys: tuple[str, ...], n_partitions: int | None = None) -> DataFrame:
     """Hash-repartition a scan that yields fewer partitions than the session's parallelism.
 
     A large table is read as many splits and is returned unchanged. A file
@@ -55,7 +72,9 @@ def spread_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     parsing after it would run in one task; one shuffle spreads it first.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if n_partitions is None:
+        n_partitions = df.rdd.getNumPartitions()
+    if n_partitions >= parallelism:
         return df
     return df.repartition(parallelism, *keys)
 
@@ -92,8 +111,10 @@ def read_table(spark: SparkSession, root: str, name: str,
     ``extended`` subfolders is read instead, binding columns by header name.
     """
     declared = declared or schemas.DECLARED[name]
+    n_partitions = None
     try:
-        df = conform(spark.read.parquet(table_path(root, name)), declared, name)
+        stored, n_partitions = _scan(spark, table_path(root, name))
+        df = conform(stored, declared, name)
     except AnalysisException as error:
         if not _missing_path(error):
             raise
@@ -101,7 +122,7 @@ def read_table(spark: SparkSession, root: str, name: str,
         if df is None:
             raise
     if name in SPREAD_KEYS:
-        df = spread_scan(df, SPREAD_KEYS[name])
+        df = spread_scan(df, SPREAD_KEYS[name], n_partitions)
     return df
 
 
