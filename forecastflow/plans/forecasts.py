@@ -104,7 +104,8 @@ def zero_submission(spark: SparkSession, root: str) -> DataFrame:
     """Write the all-zero sample submission as one headed CSV file (replacing the
     previous one for the same input) and read it back."""
     path = f"{job_path(spark, 'zero_submission', root)}/sample_submission"
-    write_csv(zero_forecast(read_table(spark, root, "prediction_mapping")), path, single_file=True)
+    write_csv(zero_forecast(read_table(spark, root, "prediction_mapping")), path, single_file=True,
+              mode="overwrite")
     return read_submission_csv(spark, path)
 
 

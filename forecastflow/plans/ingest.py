@@ -43,11 +43,15 @@ def split_receivals(receivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, quarantine
 
 
-def write_curated(receivals: DataFrame, table: str, quarantine: str) -> None:
-    """Write curated receivals partitioned by arrival month, replacing the table, and the quarantine."""
+def write_curated(receivals: DataFrame, table: str, quarantine: str, mode: str = "errorifexists") -> None:
+    """Write curated receivals partitioned by arrival month, and the quarantine.
+
+    ``mode`` is passed to the writers; the ingest job uses ``overwrite`` on
+    its own output paths so that a rerun replaces its table.
+    """
     curated, bad = split_receivals(receivals)
-    curated.write.mode("overwrite").partitionBy("arrival_month").parquet(table)
-    bad.write.mode("overwrite").parquet(quarantine)
+    curated.write.mode(mode).partitionBy("arrival_month").parquet(table)
+    bad.write.mode(mode).parquet(quarantine)
 
 
 def read_curated(spark: SparkSession, table: str) -> DataFrame:
@@ -73,7 +77,7 @@ def curated_period(spark: SparkSession, table: str, start: str, end: str) -> Dat
 def receivals_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Type and normalise raw receivals into a curated table with a quarantine."""
     base = job_path(spark, "receivals_ingest", root)
-    write_curated(read_table(spark, root, "receivals"), f"{base}/curated", f"{base}/quarantine")
+    write_curated(read_table(spark, root, "receivals"), f"{base}/curated", f"{base}/quarantine", mode="overwrite")
     return read_curated(spark, f"{base}/curated")
 
 
@@ -186,6 +190,6 @@ def submission_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = f"{job_path(spark, 'submission_roundtrip', root)}/files"
     typed = parse_submissions(read_table(spark, root, "submissions")).select(
         "submission_id", "ID", "predicted_weight")
-    write_csv(typed, path, partition_by=["submission_id"])
+    write_csv(typed, path, partition_by=["submission_id"], mode="overwrite")
     back = read_submission_csv(spark, path)
     return back.select(F.col("submission_id").cast("bigint").alias("submission_id"), "ID", "predicted_weight")

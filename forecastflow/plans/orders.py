@@ -109,17 +109,17 @@ def delivery_times(purchase_orders: DataFrame) -> DataFrame:
                           .withColumn("delivery_at", parse_utc(text))
 
 
-def write_delivery_quarantine(purchase_orders: DataFrame, path: str) -> None:
-    """Write versions with malformed delivery text, unchanged, to ``path`` (replacing it)."""
+def write_delivery_quarantine(purchase_orders: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write versions with malformed delivery text, unchanged, to ``path``."""
     d = delivery_times(purchase_orders)
-    d.where(~F.col("valid")).select(*purchase_orders.columns).write.mode("overwrite").parquet(path)
+    d.where(~F.col("valid")).select(*purchase_orders.columns).write.mode(mode).parquet(path)
 
 
 def po_delivery_dates(spark: SparkSession, root: str) -> DataFrame:
     """Planned delivery text of every order line version, parsed to UTC; versions with
     malformed text are also written to a quarantine table."""
     po = read_table(spark, root, "purchase_orders")
-    write_delivery_quarantine(po, f"{job_path(spark, 'po_delivery_dates', root)}/quarantine")
+    write_delivery_quarantine(po, f"{job_path(spark, 'po_delivery_dates', root)}/quarantine", mode="overwrite")
     d = delivery_times(po)
     return d.select(*LINE_KEY, "modified_date_time", "delivery_date", "delivery_at", "valid")
 

@@ -58,8 +58,9 @@ def to_csv_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              partition_by: list[str] | None = None) -> None:
-    """Write a headed CSV table, replacing what was at ``path``.
+              partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a headed CSV table to ``path`` (``mode`` as for Spark writers; by
+    default an existing path is an error rather than replaced).
 
     ``single_file`` puts all rows in one file (one writer task); use it only
     for outputs of bounded size such as a submission file. With
@@ -70,7 +71,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
         out = out.coalesce(1)
     elif partition_by:
         out = out.repartition(*partition_by)
-    writer = (out.write.mode("overwrite").option("header", True)
+    writer = (out.write.mode(mode).option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("emptyValue", '""'))
     if partition_by:
