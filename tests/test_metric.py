@@ -3,6 +3,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecastflow.plans.metric import ParticipantError, quantile_error, score
 
@@ -61,3 +62,19 @@ def test_quantile_error_properties(spark, pairs, q):
         assert math.isclose(loss, mae / 2, rel_tol=1e-9, abs_tol=1e-9)
     perfect = spark.createDataFrame([(float(a), float(a)) for a, _ in pairs], "a double, p double")
     assert quantile_error(perfect, "a", "p", q) == 0.0
+
+
+def test_score_call_agrees_with_upload_scoring(spark, data_dir):
+    from forecastflow.plans import scoring
+    root = f"{data_dir}/sf0.01"
+    solution = spark.read.parquet(f"{root}/solution.parquet")
+    uploads = spark.read.parquet(f"{root}/submissions.parquet")
+    report = {r.submission_id: r for r in scoring.score_submission(spark, root).collect()}
+    for sid, row in sorted(report.items())[:4]:
+        upload = uploads.where(F.col("submission_id") == sid).select("ID", "predicted_weight")
+        if row.status == "OK":
+            assert math.isclose(score(solution, upload), row.score, rel_tol=1e-9)
+        else:
+            with pytest.raises(ParticipantError) as e:
+                score(solution, upload)
+            assert e.value.code == row.status
