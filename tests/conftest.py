@@ -21,6 +21,15 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """The small tables with nulls, repeated rows and repeated keys, kept beside the scale folders."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"no odd tables at {path}")
+    return path
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="forecastflow-case-", dir="/tmp")

@@ -11,8 +11,8 @@ from forecastflow.plans import receivals, transport
 KEY = ["purchase_order_id", "purchase_order_item_no", "receival_item_no"]
 
 
-def _raw(data_dir):
-    return pd.read_parquet(f"{data_dir}/odd/receivals.parquet")
+def _raw(odd_dir):
+    return pd.read_parquet(f"{odd_dir}/receivals.parquet")
 
 
 def _row_key(df):
@@ -20,24 +20,24 @@ def _row_key(df):
     return df.astype(object).where(df.notna(), "<missing>").astype(str).agg("|".join, axis=1)
 
 
-def test_quality_report_matches_pandas(spark, data_dir):
-    r = _raw(data_dir)
-    got = receivals.receivals_quality_report(spark, f"{data_dir}/odd").collect()[0]
+def test_quality_report_matches_pandas(spark, odd_dir):
+    r = _raw(odd_dir)
+    got = receivals.receivals_quality_report(spark, odd_dir).collect()[0]
     w = r["net_weight"]
     assert got.n_rows == len(r)
     assert got.n_exact_repeats == len(r) - _row_key(r).nunique()
     assert got.n_null_rm == r["rm_id"].isna().sum()
     assert got.n_null_arrival == r["date_arrival"].isna().sum()
-    column = pq.read_table(f"{data_dir}/odd/receivals.parquet", columns=["net_weight"]).column(0)
+    column = pq.read_table(f"{odd_dir}/receivals.parquet", columns=["net_weight"]).column(0)
     assert got.n_null_weight == column.null_count
     assert got.n_nan_weight == pc.sum(pc.is_nan(column)).as_py()
     assert got.n_negative_weight == (w < 0).sum() and got.n_zero_weight == (w == 0).sum()
     assert got.n_key_repeats == len(r) - len(r[KEY].drop_duplicates())
 
 
-def test_key_duplicates_match_pandas(spark, data_dir):
-    r = _raw(data_dir)
-    got = {tuple(x[k] for k in KEY): x for x in receivals.receival_key_duplicates(spark, f"{data_dir}/odd").collect()}
+def test_key_duplicates_match_pandas(spark, odd_dir):
+    r = _raw(odd_dir)
+    got = {tuple(x[k] for k in KEY): x for x in receivals.receival_key_duplicates(spark, odd_dir).collect()}
     r["_row"] = _row_key(r.drop(columns=[]))
     sizes = r.groupby(KEY).size()
     dup = sizes[sizes > 1]
@@ -50,9 +50,9 @@ def test_key_duplicates_match_pandas(spark, data_dir):
         assert row.n_weights == len(weights)
 
 
-def test_orphan_weighings_match_pandas(spark, data_dir):
-    t = pd.read_parquet(f"{data_dir}/odd/transportation.parquet").drop_duplicates("transport_id")
-    r = _raw(data_dir)
+def test_orphan_weighings_match_pandas(spark, odd_dir):
+    t = pd.read_parquet(f"{odd_dir}/transportation.parquet").drop_duplicates("transport_id")
+    r = _raw(odd_dir)
     keys = set(map(tuple, r[KEY].dropna().astype("int64").to_numpy().tolist()))
     want = {}
     for row in t.itertuples(index=False):
@@ -61,17 +61,17 @@ def test_orphan_weighings_match_pandas(spark, data_dir):
             want[row.transport_id] = "null_key"
         elif tuple(int(v) for v in k) not in keys:
             want[row.transport_id] = "no_receival"
-    got = {x.transport_id: x.reason for x in transport.transport_orphans(spark, f"{data_dir}/odd").collect()}
+    got = {x.transport_id: x.reason for x in transport.transport_orphans(spark, odd_dir).collect()}
     assert got == want
 
 
-def test_supplier_weight_trend_matches_pandas(spark, data_dir):
-    r = _raw(data_dir).dropna(subset=["supplier_id", "date_arrival"])
+def test_supplier_weight_trend_matches_pandas(spark, odd_dir):
+    r = _raw(odd_dir).dropna(subset=["supplier_id", "date_arrival"])
     text = r["date_arrival"].str.replace(r" ([+-]\d\d:\d\d)$", r"\1", regex=True)
     r["month"] = pd.to_datetime(text, utc=True, format="ISO8601").dt.tz_localize(None).dt.to_period("M")
     monthly = r.groupby(["supplier_id", "month"])["net_weight"].sum(min_count=0)
     got = {(x.supplier_id, x.month.strftime("%Y-%m")): x for x in
-           receivals.supplier_weight_trend(spark, f"{data_dir}/odd").collect()}
+           receivals.supplier_weight_trend(spark, odd_dir).collect()}
     assert len(got) == len(monthly)
     for (sup, month), w in monthly.items():
         row = got[(int(sup), str(month))]
@@ -80,13 +80,13 @@ def test_supplier_weight_trend_matches_pandas(spark, data_dir):
         assert (row.weight_year_before is None) == (before is None)
 
 
-def test_weighing_reconciliation_counts(spark, data_dir):
-    t = pd.read_parquet(f"{data_dir}/odd/transportation.parquet").drop_duplicates("transport_id")
+def test_weighing_reconciliation_counts(spark, odd_dir):
+    t = pd.read_parquet(f"{odd_dir}/transportation.parquet").drop_duplicates("transport_id")
     t = t.dropna(subset=KEY)
     counts = t.groupby(KEY).size()
-    got = transport.weighing_reconciliation(spark, f"{data_dir}/odd").collect()
+    got = transport.weighing_reconciliation(spark, odd_dir).collect()
     keys = {tuple(x[k] for k in KEY) for x in got}
-    assert len(keys) == len(got) == len(_raw(data_dir)[KEY].drop_duplicates())
+    assert len(keys) == len(got) == len(_raw(odd_dir)[KEY].drop_duplicates())
     for x in got:
         key = tuple(x[k] for k in KEY)
         assert x.n_weighings == int(counts.get(key, 0))
