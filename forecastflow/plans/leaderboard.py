@@ -88,6 +88,15 @@ def loss_by_material(spark: SparkSession, root: str) -> DataFrame:
         F.avg((v < w).cast("double")).alias("under"), F.avg((v > w).cast("double")).alias("over"))
 
 
+def loss_by_material_week(spark: SparkSession, root: str) -> DataFrame:
+    """Mean pinball loss of every valid upload per material and week of the forecast end
+    date (weeks start on Monday), to show where a forecast drifts over the horizon."""
+    p = _mapped_pairs(spark, root)
+    week = F.to_date(F.date_trunc("week", F.col("forecast_end_date")))
+    return p.groupBy("submission_id", "rm_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_ids"), F.avg("loss").alias("loss"))
+
+
 def shrink_factor_search(spark: SparkSession, root: str, q: float = Q, max_alpha: float = 10.0) -> DataFrame:
     """Per valid upload, the factor ``alpha`` in ``[0, max_alpha]`` on all predictions
     that minimises the mean pinball loss, with the loss before and after.

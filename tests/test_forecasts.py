@@ -46,3 +46,15 @@ def test_canonical_names():
     assert canonical_name_py(" Grålia  Bulkfrakt ") == "grålia bulkfrakt"
     assert canonical_name_py("GRÅLIA BULKFRAKT") == "grålia bulkfrakt"
     assert canonical_name_py("   ") is None and canonical_name_py(None) is None
+
+
+def test_weekly_material_losses_average_to_the_score(spark, data_dir):
+    from forecastflow.plans import scoring
+    root = f"{data_dir}/sf0.01"
+    weekly = leaderboard.loss_by_material_week(spark, root).toPandas()
+    scores = {r.submission_id: r.score for r in scoring.score_submission(spark, root).collect() if r.status == "OK"}
+    assert set(weekly["submission_id"]) == set(scores)
+    assert (weekly["week_start"].map(lambda d: d.weekday()) == 0).all()
+    for sid, g in weekly.groupby("submission_id"):
+        mean = (g["loss"] * g["n_ids"]).sum() / g["n_ids"].sum()
+        assert abs(mean - scores[sid]) < 1e-6 * scores[sid]
