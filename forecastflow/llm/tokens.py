@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_PIECES = 1_000_000        # remembered pieces; beyond this the memory starts afresh
-BATCH_BYTES = 8_000_000       # text handled at a time
+BATCH_BYTES = 4_000_000       # text handled at a time
 ODD = 0                       # the place of pieces that touch other white space
 
 
@@ -73,7 +73,8 @@ class Encoder:
 
         lengths = self.starts[at + 1] - self.starts[at]
         ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        shift = (self.starts[at] - ends + lengths).astype(np.int32)
+        ids = self.ids[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
         found = np.split(ids, ends[first[1:-1] - 1]) if len(texts) else []
         # The first piece has no space before it.
         for i, text in enumerate(pc.list_element(split, 0).to_pylist()):

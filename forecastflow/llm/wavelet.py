@@ -42,7 +42,7 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if n_planes <= 16 else np.uint32)
         planes, zeros = [], []
         for bit in reversed(range(n_planes)):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
             low = ids[~ones]
             zeros.append(len(low))
@@ -66,7 +66,7 @@ class WaveletMatrix:
         """All ids in order."""
         below = np.zeros(self.n, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones = np.unpackbits(plane, count=self.n).astype(bool)
+            ones = np.unpackbits(plane, count=self.n).view(bool)
             ids = np.empty_like(below)
             ids[~ones] = below[:zeros]
             ids[ones] = below[zeros:] | below.dtype.type(1 << bit)
