@@ -111,7 +111,7 @@ def averaged(models: DataFrame) -> np.ndarray | None:
 
     schema = "vector binary, tokens long"
     parts = math.isqrt(models.count()) + 1
-    row = models.repartition(parts).mapInArrow(add, schema).coalesce(1).mapInArrow(add, schema).first()
+    row = models.repartition(parts).mapInArrow(add, schema).repartition(1).mapInArrow(add, schema).first()
     return np.frombuffer(row["vector"], dtype=np.float64) / row["tokens"] if row else None
 
 
