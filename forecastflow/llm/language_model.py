@@ -34,7 +34,7 @@ from forecastflow.llm.storage import fold, stored
 END = "\n"                    # stands for the end of a document; no word holds it
 FREQUENT_WORDS = 1 << 17      # words whose counts every task holds
 MAX_FREQUENT_LENGTH = 100     # longer words are never among them
-TRAINING_SHARES = (16, 16)    # a round for each: one document in so many
+TRAINING_SHARES = (16, 16, 16, 16)    # a round for each: one document in so many
 SMOOTHING = 0.1
 
 
