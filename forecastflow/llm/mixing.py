@@ -106,8 +106,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
         name += "_"
     mix = with_mix(docs, name, weights, max_epochs).where(F.col(name)["taken"] > 0)
     size, taken = F.col(name)["size"], F.col(name)["taken"]
-    words = F.transform(F.sequence(F.lit(1), F.ceil(taken / size)), lambda i: F.least(size, taken - (i - 1) * size))
-    copies = mix.withColumn(name, F.struct(size.alias("size"), F.explode(words).alias("words")))
+    copies = mix.withColumn(name, F.explode(F.transform(F.sequence(F.lit(1), F.ceil(taken / size)), lambda i: F.struct(
+        size.alias("size"), F.least(size, taken - (i - 1) * size).alias("words")))))
     text = F.when(F.col(name)["words"] < F.col(name)["size"], first_words(F.col("text"), F.col(name)["words"])).otherwise(F.col("text"))
     return copies.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
