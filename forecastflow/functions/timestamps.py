@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or space, time with optional fraction, optional offset ('Z' or
 # +HH:MM / -HH:MM, optionally after one blank). Checked after trimming blanks.
-DATETIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+DATETIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?"
                     r" ?(Z|[+-][0-9]{2}:[0-9]{2})?$")
 _FRACTION = r"^.{19}(\.[0-9]{1,6})"
 _OFFSET = r"[+-][0-9]{2}:[0-9]{2}$"

@@ -44,7 +44,7 @@ def solution_audit(spark: SparkSession, root: str) -> DataFrame:
     mapping = read_table(spark, root, "prediction_mapping")
     w = F.col("weight")
     per_id = sol.groupBy("ID").agg(F.count(F.lit(1)).alias("n"), F.any_value("weight").alias("weight"))
-    mapped = mapping.join(per_id, on="ID", how="inner")
+    mapped = mapping.join(per_id, on="ID", how="left")
     prev = F.lag("weight").over(Window.partitionBy("rm_id", "forecast_start_date").orderBy("forecast_end_date"))
     decreasing = mapped.select(prev.alias("prev"), "weight").where(
         finite(F.col("prev")) & finite(F.col("weight")) & (F.col("weight") < F.col("prev")))

@@ -1,12 +1,10 @@
 """Baseline forecasts and backtests from receival history.
 
 A forecast target is a material's total weight received over a window of
-days. Totals over many windows are computed without a range join: each
-window bound becomes a marker row in the material's daily series, one
-running sum over (daily rows + markers) gives the cumulative weight at every
-bound, and a window total is the cumulative weight at its end minus that at
-the day before its start. The work is linear in days plus windows, where a
-join of windows against days would be their product.
+days. Windows that start on the same day share one running sum from that day
+on, and each window's end is a marker row in it, where its total is read. So
+the work grows with days times distinct starts, not with days times windows,
+and nothing delivered before a window can enter its total.
 """
 
 from __future__ import annotations
@@ -33,26 +31,19 @@ def window_totals(daily: DataFrame, windows: DataFrame, ids: Sequence[str],
     ``daily`` has rm_id, day, total_weight; ``windows`` has ``ids``, rm_id,
     ``start`` and ``end``. Output: ``ids`` and ``weight`` (0.0 with no deliveries).
 
-    The daily series and the cumulative weight at the bounds are each read
-    several times; both are bounded by materials times days, so they are
-    checkpointed to the session's checkpoint folder, which computes them once
-    and keeps the plan small.
+    The daily series is bounded by materials times days; it is checkpointed to
+    the session's checkpoint folder, which keeps the plan small.
     """
     work_dir(windows.sparkSession)
-    daily = daily.select("rm_id", "day", "total_weight").checkpoint()
-    bounds = (windows.select("rm_id", F.date_sub(F.col(start), 1).alias("day"))
-              .unionByName(windows.select("rm_id", F.col(end).alias("day"))).distinct())
-    series = (daily.select("rm_id", "day", F.col("total_weight").alias("v"), F.lit(0).alias("is_bound"))
-              .unionByName(bounds.select("rm_id", "day", F.lit(0.0).alias("v"), F.lit(1).alias("is_bound"))))
-    cum = running_sum(series, ["rm_id"], [F.year("day")], [F.col("day"), F.col("is_bound")], "v",
-                      sum_col="cum")
-    at = cum.where(F.col("is_bound") == 1).select("rm_id", "day", "cum").checkpoint()
-    at_end = at.select("rm_id", F.col("day").alias("_end"), F.col("cum").alias("_ce"))
-    at_before = at.select("rm_id", F.col("day").alias("_before"), F.col("cum").alias("_cs"))
-    w = windows.select(*ids, "rm_id", F.col(end).alias("_end"), F.date_sub(F.col(start), 1).alias("_before"))
-    j = (w.join(at_end, on=["rm_id", "_end"], how="left")
-         .join(at_before, on=["rm_id", "_before"], how="left"))
-    return j.select(*ids, (F.coalesce(F.col("_ce"), F.lit(0.0)) - F.coalesce(F.col("_cs"), F.lit(0.0))).alias("weight"))
+    daily = daily.select("rm_id", "day", F.col("total_weight").alias("v")).checkpoint()
+    w = windows.select(*ids, "rm_id", F.col(start).alias("_start"), F.col(end).alias("day"))
+    spans = w.groupBy("rm_id", "_start").agg(F.max("day").alias("_last"))
+    inside = daily.join(spans, on="rm_id").where(F.col("day").between(F.col("_start"), F.col("_last")))
+    series = (inside.select("rm_id", "_start", "day", "v", F.lit(0).alias("is_end"))
+              .unionByName(w.select("rm_id", "_start", "day", F.lit(0.0).alias("v"), F.lit(1).alias("is_end")).distinct()))
+    totals = running_sum(series, ["rm_id", "_start"], [F.year("day")], [F.col("day"), F.col("is_end")], "v", sum_col="weight")
+    return w.join(totals.where("is_end = 1").select("rm_id", "_start", "day", "weight"), on=["rm_id", "_start", "day"],
+                  how="left").select(*ids, F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
 def shifted_windows(mapping: DataFrame, years: Column | int) -> DataFrame:

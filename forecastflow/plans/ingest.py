@@ -8,8 +8,7 @@ of adding a copy.
 
 from __future__ import annotations
 
-import json
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,79 +84,72 @@ def receivals_ingest(spark: SparkSession, root: str) -> DataFrame:
 # Incremental load
 
 
-def _read_json(spark: SparkSession, path: str) -> list[dict] | None:
-    try:
-        return [json.loads(r.value) for r in spark.read.text(path).collect()]
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
-
-
-def _write_json(spark: SparkSession, rows: list[dict], path: str) -> None:
-    spark.createDataFrame([(json.dumps(r),) for r in rows], "value string") \
-         .coalesce(1).write.mode("overwrite").text(path)
-
-
-MAX_BATCHES = 10_000
+PLANNED_BATCHES = 1000     # cut points the driver holds at a time
 
 
-def batch_bounds(receivals: DataFrame, batch_rows: int, max_batches: int = MAX_BATCHES) -> list[int]:
-    """Cut points (epoch microseconds of ``registered_at``) for batches of about
-    ``batch_rows`` rows; rows sharing a registration time stay in one batch.
+def batch_bounds(receivals: DataFrame, batch_rows: int, planned: int = PLANNED_BATCHES) -> list[int]:
+    """Cut points (epoch microseconds of ``registered_at``) that end batches of about ``batch_rows`` rows.
 
-    At most ``max_batches`` batches are planned, so the plan the driver keeps
-    stays small; beyond that, batches grow with the data instead.
+    Rows sharing a registration time stay in one batch. At most ``planned``
+    cut points are returned; rows after the last one are left to the next call.
     """
     n = receivals.count()
-    n_batches = max(1, min(max_batches, -(-n // batch_rows)))
-    if n_batches == 1:
+    n_bounds = min(planned, -(-n // batch_rows) - 1)
+    if n_bounds < 1:
         return []
     micros = receivals.select(F.unix_micros("registered_at").alias("t"))
-    probs = [i / n_batches for i in range(1, n_batches)]
-    return sorted({int(b) for b in micros.approxQuantile("t", probs, 1.0 / (4 * n_batches))})
+    probs = [i * batch_rows / n for i in range(1, n_bounds + 1)]
+    return sorted({int(b) for b in micros.approxQuantile("t", probs, batch_rows / (4 * n))})
+
+
+def registered_between(receivals: DataFrame, start: int, end: int | None) -> DataFrame:
+    """Rows registered in ``[start, end)``, given in epoch microseconds; the limits reach the parquet scan."""
+    rows = receivals.where(F.col("registered_at") >= F.timestamp_micros(F.lit(start)))
+    return rows if end is None else rows.where(F.col("registered_at") < F.timestamp_micros(F.lit(end)))
+
+
+def _committed(spark: SparkSession, path: str) -> DataFrame:
+    """Start of every committed batch; none before the first commit."""
+    schema = "batch long"
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def load_incrementally(spark: SparkSession, receivals: DataFrame, base: str, batch_rows: int = 50_000,
                        stop_after: int | None = None) -> DataFrame:
     """Append receivals to ``base``/table in ``registered_at`` order, batch by batch.
 
-    The batch plan (cut points) is fixed on the first run and stored with the
-    progress. Batch ``i`` is written to its own folder with overwrite, then
-    ``i`` is recorded as committed; a restart skips committed batches and
-    rewrites a batch that was cut short, so no row is lost or repeated.
-    ``stop_after`` ends the run after that many batches (a planned stop).
-    Receivals are exported in ``registered_at`` order, so each batch's range
-    filter skips the row groups of other batches through parquet statistics.
+    A batch has its own folder, named by the registration time it starts at.
+    It is written with overwrite and then committed by a line added to the
+    progress. A run starts by writing the last committed batch again, so rows
+    that the input has gained since then are taken in, and a batch that was cut
+    short at any moment is either replaced or never read. New rows must not be
+    registered before that batch. ``stop_after`` ends the run after so many
+    batches.
     """
-    plan_path, progress_path = f"{base}/_plan", f"{base}/_progress"
-    plan = _read_json(spark, plan_path)
-    if plan is None:
-        plan = [{"bounds": batch_bounds(receivals, batch_rows)}]
-        _write_json(spark, plan, plan_path)
-    bounds = plan[0]["bounds"]
-    done = {r["batch"] for r in (_read_json(spark, progress_path) or [])}
-    t = F.unix_micros("registered_at")
-    edges = [None, *bounds, None]
+    progress = f"{base}/_progress"
+    start = _committed(spark, progress).agg(F.max("batch")).first()[0]
+    if start is None:
+        start = receivals.agg(F.min(F.unix_micros("registered_at"))).first()[0] or 0
     ran = 0
-    for i in range(len(edges) - 1):
-        if i in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (t < F.lit(hi))
-        curated, bad = split_receivals(receivals.where(cond))
-        curated.drop("arrival_month").write.mode("overwrite").parquet(f"{base}/table/batch={i}")
-        bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch={i}")
-        done.add(i)
-        _write_json(spark, [{"batch": b} for b in sorted(done)], progress_path)
-        ran += 1
-    return spark.read.parquet(f"{base}/table").select(*CURATED_COLUMNS)
+    while start is not None and (stop_after is None or ran < stop_after):
+        rest = registered_between(receivals, start, None)
+        whole = rest.count() <= PLANNED_BATCHES * batch_rows
+        ends = [end for end in batch_bounds(rest, batch_rows) if end > start]
+        for end in [*ends, None] if whole or not ends else ends:
+            curated, bad = split_receivals(registered_between(receivals, start, end))
+            curated.drop("arrival_month").write.mode("overwrite").parquet(f"{base}/table/batch={start}")
+            bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch={start}")
+            spark.createDataFrame([(start,)], "batch long").coalesce(1).write.mode("append").json(progress)
+            start, ran = end, ran + 1
+            if ran == stop_after:
+                break
+    table = spark.read.parquet(f"{base}/table").withColumn("batch", F.col("batch").cast("long"))
+    return table.join(_committed(spark, progress).distinct(), "batch", "left_semi").select(*CURATED_COLUMNS)
 
 
 def receivals_incremental_load(spark: SparkSession, root: str) -> DataFrame:

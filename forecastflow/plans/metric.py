@@ -17,6 +17,7 @@ from forecastflow.plans import scoring
 
 # Participant-facing messages of the metric, by failure.
 MISSING_COLUMN_MESSAGE = "Submission is missing column: {column}"
+ID_TYPE_MESSAGE = "Column {column} holds {given} values in the submission, but {wanted} values in the solution."
 NON_NUMERIC_MESSAGE = "'predicted_weight' in submission must be numeric."
 DUPLICATE_ID_MESSAGE = "IDs must be unique in the solution and among relevant predictions."
 MISSING_PREDICTION_MESSAGE = "Missing predictions for required ID(s): [{ids}]{more}"
@@ -58,6 +59,10 @@ def score(solution: DataFrame, submission: DataFrame, row_id_column_name: str =
     """
     sub = _prepared(submission, row_id_column_name)
     sol = solution.select(F.col(row_id_column_name).alias("ID"), F.col("weight").cast("double").alias("weight"))
+    given, wanted = sub.schema["ID"].dataType, sol.schema["ID"].dataType
+    if isinstance(given, StringType) != isinstance(wanted, StringType):
+        raise ParticipantError("ID_TYPE", ID_TYPE_MESSAGE.format(
+            column=row_id_column_name, given=given.simpleString(), wanted=wanted.simpleString()))
     checks = scoring.submission_checks(sub, sol, q)
     row = checks.collect()
     if not row:
@@ -78,7 +83,7 @@ def score(solution: DataFrame, submission: DataFrame, row_id_column_name: str =
 
 
 def _missing_message(sub: DataFrame, sol: DataFrame, shown: int = 5) -> str:
-    missing = scoring.missing_pairs(sub, sol)
+    missing = sol.select("ID").distinct().join(scoring.id_groups(sub, sol).where("n_usable > 0"), "ID", "left_anti")
     # Fetched only on failure: the count and the smallest few IDs.
     n = missing.count()
     ids = [r.ID for r in missing.select("ID").orderBy("ID").limit(shown).collect()]

@@ -11,7 +11,7 @@ from forecastflow.functions.numbers import weight_sum
 from forecastflow.functions.timestamps import datetime_text_valid, parse_utc
 from forecastflow.operators.latest import latest_per_key, merge_latest
 from forecastflow.plans.receivals import latest_receivals
-from forecastflow.session import job_path, work_dir
+from forecastflow.session import files_version, job_path, work_dir
 from forecastflow.sources import schemas
 from forecastflow.sources.tables import read_table
 
@@ -78,8 +78,8 @@ def upsert_order_lines(spark: SparkSession, table: str, batch: DataFrame, n_buck
 
 def purchase_orders_upsert(spark: SparkSession, root: str, n_batches: int = 3) -> DataFrame:
     """Merge all order line versions into the keyed table in ``n_batches`` batches; return the table."""
-    table = f"{job_path(spark, 'purchase_orders_upsert', root)}/lines"
     po = read_table(spark, root, "purchase_orders")
+    table = f"{job_path(spark, 'purchase_orders_upsert', f'{root} {files_version(po)}')}/lines"
     part = F.pmod(F.xxhash64(*po.columns), F.lit(n_batches))
     for i in range(n_batches):
         upsert_order_lines(spark, table, po.where(part == i))

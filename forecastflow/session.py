@@ -6,7 +6,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -56,10 +57,25 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def job_path(spark: SparkSession, job: str, source: str) -> str:
-    """A stable path under the work folder for ``job`` run on input ``source``.
+    """A stable path under the shared folder for ``job`` run on input ``source``.
 
-    The same job on the same input always gets the same path, so a rerun
-    replaces its table and a restarted stream finds its checkpoint.
+    The same job on the same input gets the same path in every process that
+    has the same ``spark.checkpoint.dir``, so a rerun replaces its table and a
+    restarted load or stream finds its progress. (Spark puts checkpoints into
+    a new subfolder for each application; that one is used only by sessions
+    without the setting.)
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/forecastflow/{job}/{digest}"
+    base = (spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)).rstrip("/")
+    return f"{base}/forecastflow/{job}/{digest}"
+
+
+def files_version(table: DataFrame) -> str:
+    """A digest of the files behind a table that changes when any of them does.
+
+    Jobs that must start afresh on a changed input add it to their source.
+    """
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = table.select(file.alias("file")).distinct()
+    n, total = files.agg(F.count("*"), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()
+    return f"{n}:{total}"

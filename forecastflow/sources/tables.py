@@ -38,47 +38,6 @@ def conform(df: DataFrame, declared: StructType, table: str = "table") -> DataFr
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-# Tables whose rows carry text that every job parses, with a key that spreads
-# them evenly: small scans of these are spread over all cores (see spread_scan).
-SPREAD_KEYS = {
-    "receivals": ("purchase_order_id", "purchase_order_item_no", "receival_item_no"),
-    "submissions": ("submission_id", "ID"),
-    "purchase_orders": ("purchase_order_id", "purchase_order_item_no"),
-}
-
-
-# Stored schema and scan partition count per (application, path). Input
-# tables are read-only while jobs run; caching saves a schema-inference job
-# and a scan planning step each time a job reads the same table again.
-_SCAN_INFO: dict[tuple[str, str], tuple[StructType, int]] = {}
-
-
-def _scan(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    key = (spark.sparkContext.applicationId, path)
-    if key in _SCAN_INFO:
-        schema, n_partitions = _SCAN_INFO[key]
-        return spark.read.schema(schema).parquet(path), n_partitions
-    df = spark.read.parquet(path)
-    n_partitions = df.rdd.getNumPartitions()
-    _SCAN_INFO[key] = (df.schema, n_partitions)
-    return df, n_partitions
-
-
-def spread_scan(df: DataFrame, keys: tuple[str, ...], n_partitions: int | None = None) -> DataFrame:
-    """Hash-repartition a scan that yields fewer partitions than the session's parallelism.
-
-    A large table is read as many splits and is returned unchanged. A file
-    with a single row group is one split however big it is, and per-row
-    parsing after it would run in one task; one shuffle spreads it first.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if n_partitions is None:
-        n_partitions = df.rdd.getNumPartitions()
-    if n_partitions >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys)
-
-
 # Where a competition data set keeps its CSV exports, relative to its folder,
 # and the file names used for each table (one export is spelled "transportaton").
 CSV_FOLDERS = ("", "kernel", "extended", "data", "data/kernel", "data/extended")
@@ -111,19 +70,15 @@ def read_table(spark: SparkSession, root: str, name: str,
     ``extended`` subfolders is read instead, binding columns by header name.
     """
     declared = declared or schemas.DECLARED[name]
-    n_partitions = None
     try:
-        stored, n_partitions = _scan(spark, table_path(root, name))
-        df = conform(stored, declared, name)
+        return conform(spark.read.parquet(table_path(root, name)), declared, name)
     except AnalysisException as error:
         if not _missing_path(error):
             raise
         df = _read_csv_export(spark, root, name, declared)
         if df is None:
             raise
-    if name in SPREAD_KEYS:
-        df = spread_scan(df, SPREAD_KEYS[name], n_partitions)
-    return df
+        return df
 
 
 def read_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
