@@ -5,71 +5,36 @@ Question answered: for every group (an upload), which keys of a universe
 group with every key and anti-joins, which costs groups times keys even when
 almost every upload is complete.
 
-Here the universe is cut into contiguous key blocks at approximate
-quantiles, so every block holds a bounded number of keys. Per group:
-
-* blocks it covers fully cost nothing;
-* blocks it covers partly are joined with their keys (equi-join on the
-  block number) and anti-joined with the keys it has;
-* blocks it does not touch at all come from ``array_except`` between the
-  block numbers ``0..m`` and the set of blocks it touches (at most ``m + 1``
-  small integers per group), exploded and joined with their keys.
-
-The work is proportional to the answer plus one block per partly covered
-block, and every step is an equi-join or a map-side-combined aggregate.
+Here keys are hashed into blocks of a bounded number of keys. One aggregate
+collects the keys each group has in each block, and ``array_except`` against
+the block's own keys leaves the missing ones. A group that lacks a whole block
+gets all of its keys. Keys may be of any type that can be hashed.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCKS = 256
-
-
-def _with_block(df: DataFrame, key: str, bounds: list) -> DataFrame:
-    """Add ``_block`` = number of ``bounds`` (sorted, distinct) that are <= ``key``.
-
-    Spark ML's Bucketizer finds the block by binary search over the split
-    points, so a row costs log2(len(bounds)) comparisons.
-    """
-    if not bounds:
-        return df.withColumn("_block", F.lit(0))
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
-    keyed = df.withColumn("_key_value", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket").transform(keyed)
-    return bucketed.withColumn("_block", F.col("_bucket").cast("int")).drop("_key_value", "_bucket")
+BLOCK_KEYS = 1000
 
 
 def missing_keys(groups: DataFrame, group: str, present: DataFrame, universe: DataFrame,
-                 key: str, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+                 key: str, block_keys: int = BLOCK_KEYS) -> DataFrame:
     """Rows ``(group, key)`` for each distinct group of ``groups`` and each distinct
     non-null key of ``universe`` that ``present`` does not pair with that group.
 
     ``present`` has columns ``group`` and ``key``; pairs whose key is outside
-    the universe are ignored. One small eager job computes the block bounds
-    of the universe; everything else is lazy.
+    the universe are ignored. Blocks have about ``block_keys`` keys; counting
+    the universe is the only eager step.
     """
-    u = universe.select(key).where(F.col(key).isNotNull()).distinct()
-    schema_cols = [F.col(group), F.col(key)]
-    probs = [i / max_blocks for i in range(1, max_blocks)]
-    # At most max_blocks - 1 cut points; a small universe yields fewer distinct ones.
-    bounds = sorted(set(u.approxQuantile(key, probs, 1.0 / (4 * max_blocks)))) if probs else []
-    last_block = len(bounds)
-
-    ub = _with_block(u, key, bounds)
-    block_sizes = ub.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
-    pairs = (present.select(group, key).where(F.col(key).isNotNull()).distinct()
-             .join(u, on=key, how="left_semi"))
-    per_block = (_with_block(pairs, key, bounds)
-                 .groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_have")))
-    partly = (per_block.join(block_sizes, on="_block")
-              .where(F.col("_have") < F.col("_size")).select(group, "_block"))
-    touched = per_block.groupBy(group).agg(F.collect_set("_block").alias("_touched"))
-    untouched = (groups.select(group).distinct().join(touched, on=group, how="left")
-                 .select(group, F.explode(F.array_except(
-                     F.sequence(F.lit(0), F.lit(last_block)),
-                     F.coalesce(F.col("_touched"), F.array().cast("array<int>")))).alias("_block")))
-    candidates = partly.unionByName(untouched).join(ub, on="_block")
-    return candidates.join(pairs, on=[group, key], how="left_anti").select(*schema_cols)
+    keys = universe.select(key).where(F.col(key).isNotNull()).distinct()
+    n_blocks = keys.count() // block_keys + 1
+    block = F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int").alias("_block")
+    blocks = keys.groupBy(block).agg(F.collect_list(key).alias("_keys"))
+    have = (present.select(group, F.col(key).cast(universe.schema[key].dataType).alias(key))
+            .where(F.col(key).isNotNull()).groupBy(group, block).agg(F.collect_set(key).alias("_have")))
+    wanted = groups.select(group).distinct().select(group, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_block"))
+    missing = F.when(F.col("_have").isNull(), F.col("_keys")).otherwise(F.array_except("_keys", "_have"))
+    return wanted.join(have, on=[group, "_block"], how="left").join(blocks, on="_block").select(
+        group, F.explode(missing).alias(key))

@@ -59,7 +59,8 @@ def upsert_order_lines(spark: SparkSession, table: str, batch: DataFrame, n_buck
     """Merge a batch of order line versions into the keyed table at ``table``.
 
     The table is partitioned by a hash bucket of the line key. Only buckets
-    the batch touches are read, merged with :func:`merge_latest` and
+    the batch touches are read (their numbers, at most ``n_buckets``, become a
+    partition filter), merged with :func:`merge_latest` and
     replaced (dynamic partition overwrite); the merged rows are checkpointed
     first, so the write never reads the files it replaces. A stored line is
     replaced only by a version that wins the version order, so merging a
@@ -67,10 +68,10 @@ def upsert_order_lines(spark: SparkSession, table: str, batch: DataFrame, n_buck
     """
     work_dir(spark)
     incoming = current_lines(batch.select(*[f.name for f in schemas.PURCHASE_ORDERS.fields])) \
-        .withColumn("bucket", _line_bucket(n_buckets))
+        .withColumn("bucket", _line_bucket(n_buckets)).checkpoint()
     stored = read_order_lines(spark, table)
-    touched = incoming.select("bucket").distinct()
-    current = None if stored is None else stored.join(touched, on="bucket", how="left_semi")
+    touched = [row["bucket"] for row in incoming.select("bucket").distinct().collect()]
+    current = None if stored is None else stored.where(F.col("bucket").isin(touched))
     merged = merge_latest(current, incoming, [*LINE_KEY, "bucket"], VERSION_ORDER).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))

@@ -148,7 +148,7 @@ def test_missing_keys_matches_brute_force(spark):
     u = spark.createDataFrame([(k,) for k in universe], "k bigint")
     p = spark.createDataFrame(present, "g bigint, k bigint")
     gs = spark.createDataFrame([(g,) for g in groups], "g bigint")
-    got = sorted(tuple(r) for r in missing_keys(gs, "g", p, u, "k", max_blocks=16).collect())
+    got = sorted(tuple(r) for r in missing_keys(gs, "g", p, u, "k", block_keys=100).collect())
     have = set(present)
     expected = sorted((g, k) for g, k in itertools.product(groups, universe) if (g, k) not in have)
     assert got == expected
@@ -158,11 +158,11 @@ def test_missing_keys_matches_brute_force(spark):
 @given(st.sets(st.integers(-50, 400), max_size=60),
        st.lists(st.tuples(st.integers(0, 4), st.integers(-60, 420)), max_size=120),
        st.integers(1, 8))
-def test_missing_keys_property(spark, universe, present, max_blocks):
+def test_missing_keys_property(spark, universe, present, block_keys):
     groups = sorted({g for g, _ in present} | {0, 5})
     u = spark.createDataFrame([(k,) for k in sorted(universe)], "k bigint")
     p = spark.createDataFrame(present, "g bigint, k bigint")
     gs = spark.createDataFrame([(g,) for g in groups], "g bigint")
-    got = sorted(tuple(r) for r in missing_keys(gs, "g", p, u, "k", max_blocks=max_blocks).collect())
+    got = sorted(tuple(r) for r in missing_keys(gs, "g", p, u, "k", block_keys=block_keys).collect())
     have = set(present)
     assert got == sorted((g, k) for g in groups for k in universe if (g, k) not in have)
