@@ -8,12 +8,13 @@ windows here run over per-upload rows, never over lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecastflow.functions.numbers import pinball
 from forecastflow.operators.series import running_sum
 from forecastflow.plans.scoring import OK, Q, parse_submissions, submission_checks, valid_pairs
+from forecastflow.session import work_dir
 from forecastflow.sources.tables import read_table
 
 
@@ -23,8 +24,17 @@ def _checked(spark: SparkSession, root: str):
     return parsed, solution, submission_checks(parsed, solution)
 
 
+def _magnitude(value: Column) -> Column:
+    """A coarse bucket of a non-negative number that never decreases with it: 64 per factor of e."""
+    return F.when(value > 0, F.floor(F.log(value) * 64)).otherwise(F.lit(-(2 ** 31)))
+
+
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Teams ranked by their best valid score, lowest first; equal scores share a rank."""
+    """Teams ranked by their best valid score, lowest first; equal scores share a rank.
+
+    Teams are counted per score and summed within ranges of scores, so no task
+    ranks all teams.
+    """
     _, _, c = _checked(spark, root)
     ok = F.col("status") == OK
     per_team = c.groupBy("team_id").agg(
@@ -32,10 +42,14 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(ok).alias("n_valid"),
         F.min(F.when(ok, F.col("score"))).alias("best_score"),
         F.min(F.when(ok, F.struct("score", "submitted_at", "submission_id"))).alias("_best"))
-    # One row per team: a global rank over teams, not over upload lines.
-    rank = F.rank().over(Window.orderBy(F.col("best_score").asc_nulls_last()))
-    return per_team.select(
-        "team_id", F.when(F.col("best_score").isNotNull(), rank).cast("int").alias("rank"),
+    # Stored once: the ranks are joined by score, which a second evaluation could sum in another order.
+    work_dir(spark)
+    per_team = per_team.checkpoint()
+    scores = per_team.where(F.col("best_score").isNotNull()).groupBy("best_score").agg(F.count(F.lit(1)).alias("n_teams"))
+    upto = running_sum(scores, [], [_magnitude(F.col("best_score"))], [F.col("best_score").asc()], "n_teams", sum_col="upto")
+    ranks = upto.select("best_score", (F.col("upto") - F.col("n_teams") + 1).cast("int").alias("rank"))
+    return per_team.join(ranks, on="best_score", how="left").select(
+        "team_id", "rank",
         "best_score", F.col("_best")["submission_id"].alias("best_submission_id"),
         "n_submissions", "n_valid")
 
@@ -109,11 +123,12 @@ def shrink_factor_search(spark: SparkSession, root: str, q: float = Q, max_alpha
     evaluate the loss at ``alpha``.
     """
     parsed, solution, c = _checked(spark, root)
-    pairs = valid_pairs(parsed, solution, c)
+    work_dir(spark)
+    c = c.checkpoint()
+    pairs = valid_pairs(parsed, solution, c).select("submission_id", "weight", "predicted_weight").checkpoint()
     w, p = F.col("weight"), F.col("predicted_weight")
     kinks = pairs.where(p > 0).select("submission_id", (w / p).alias("kink"), p.alias("p"))
-    bucket = F.when(F.col("kink") > 0, F.floor(F.log(F.col("kink")) * 64)).otherwise(F.lit(-(2 ** 31)))
-    cum = running_sum(kinks, ["submission_id"], [bucket], [F.col("kink").asc()], "p", sum_col="cum_p")
+    cum = running_sum(kinks, ["submission_id"], [_magnitude(F.col("kink"))], [F.col("kink").asc()], "p", sum_col="cum_p")
     total = kinks.groupBy("submission_id").agg(F.sum("p").alias("total_p"))
     best = (cum.join(total, on="submission_id")
             .where(F.col("cum_p") >= F.lit(q) * F.col("total_p"))
