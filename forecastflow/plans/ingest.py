@@ -45,11 +45,13 @@ def split_receivals(receivals: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_curated(receivals: DataFrame, table: str, quarantine: str, mode: str = "errorifexists") -> None:
     """Write curated receivals partitioned by arrival month, and the quarantine.
 
+    Rows are first ranged by month, arrival and registration, so a month lies
+    in few files with narrow time ranges however many tasks read the input.
     ``mode`` is passed to the writers; the ingest job uses ``overwrite`` on
     its own output paths so that a rerun replaces its table.
     """
     curated, bad = split_receivals(receivals)
-    curated.write.mode(mode).partitionBy("arrival_month").parquet(table)
+    curated.repartitionByRange("arrival_month", "date_arrival", "registered_at").write.mode(mode).partitionBy("arrival_month").parquet(table)
     bad.write.mode(mode).parquet(quarantine)
 
 
@@ -168,11 +170,14 @@ TYPED_SUBMISSIONS = schemas.columns(
 
 
 def submissions_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed upload lines with their parse outcome, written partitioned by upload."""
+    """Typed upload lines with their parse outcome, written partitioned by upload.
+
+    Lines are ranged by upload and ID first, so an upload lies in few files.
+    """
     path = f"{job_path(spark, 'submissions_ingest', root)}/typed"
     typed = parse_submissions(read_table(spark, root, "submissions")).select(
         "submission_id", "team_id", "submitted_at", "ID", "predicted_weight", "kind")
-    typed.write.mode("overwrite").partitionBy("submission_id").parquet(path)
+    typed.repartitionByRange("submission_id", "ID").write.mode("overwrite").partitionBy("submission_id").parquet(path)
     return spark.read.schema(TYPED_SUBMISSIONS).parquet(path).select(
         "submission_id", "team_id", "submitted_at", "ID", "predicted_weight", "kind")
 
