@@ -13,19 +13,42 @@ from forecastflow.functions.numbers import prediction_value
 CSV_NULL_TOKENS = ("", "NA", "NaN", "null")
 
 
-def read_csv_table(spark: SparkSession, path: str, declared: StructType,
+# Types tried in turn for a column without a declared type; text that fits none stays text.
+INFERRED_TYPES = ("long", "double", "boolean", "timestamp")
+
+
+def inferred_schema(texts: DataFrame) -> StructType:
+    """The first of ``INFERRED_TYPES`` that every value of a text column casts to, for all columns in one pass.
+
+    A column without any value stays text.
+    """
+    named = [F.col(f"`{name}`") for name in texts.columns]
+    fits = [F.array(*[F.count(text.try_cast(t)) == F.count(text) for t in INFERRED_TYPES]) for text in named]
+    row = texts.agg(*[F.struct(F.count(text) > 0, fit).alias(f"_{i}") for i, (text, fit) in enumerate(zip(named, fits))]).first()
+    schema = StructType()
+    for name, (filled, fit) in zip(texts.columns, row):
+        schema.add(name, INFERRED_TYPES[fit.index(True)] if filled and any(fit) else "string")
+    return schema
+
+
+def read_csv_table(spark: SparkSession, path: str, declared: StructType | None = None,
                    null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
     """Read a headed CSV file or folder and cast it to ``declared``.
 
     Every field is read as text, so one odd token cannot turn a numeric column
     into text and an explicit schema cannot bind columns by position. Columns
     are then bound by their exact header name, missing-value tokens become
-    null and each column is cast to its declared type. Quoted fields read as
+    null and each column is cast to its declared type. Without ``declared``,
+    all columns are read and their types come from the values that are not
+    missing (see :func:`inferred_schema`). Quoted fields read as
     their inner text; leading and trailing blanks are kept.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("mode", "FAILFAST").csv(path))
+    if declared is None:
+        declared = inferred_schema(raw.select(*[
+            F.when(~F.col(f"`{name}`").isin(*null_tokens), F.col(f"`{name}`")).alias(name) for name in raw.columns]))
     header = raw.columns
     missing = [f.name for f in declared.fields if f.name not in header]
     if missing:
