@@ -5,9 +5,11 @@ cover every training document. The most frequent words have outputs of their
 own in the recurrent model; any other word has the probability of a rare word
 times its share of rare words. A smoothed unigram score comes beside it.
 
-Training goes over the corpus in rounds. In each, every partition improves the
-same model on its own documents, and the models are averaged by the number of
-tokens they saw. Every document is scored whole.
+Training goes over the corpus once, in rounds, and every document is learned in
+one of them. In each round, every partition improves the same model on its own
+documents, and the models are averaged by the number of tokens they saw.
+Copies of a text are spread over the rounds by their ids. Every document is
+scored whole.
 
 Counts of frequent words go to all tasks, as their number is fixed. Counts of
 other words are joined to the documents that hold them.
@@ -34,7 +36,7 @@ from forecastflow.llm.storage import fold, stored
 END = "\n"                    # stands for the end of a document; no word holds it
 FREQUENT_WORDS = 1 << 17      # words whose counts every task holds
 MAX_FREQUENT_LENGTH = 100     # longer words are never among them
-TRAINING_SHARES = (16, 16, 16, 16)    # a round for each: one document in so many
+TRAINING_ROUNDS = 4           # models are averaged after each; together they cover all documents
 SMOOTHING = 0.1
 
 
@@ -115,10 +117,10 @@ def averaged(models: DataFrame) -> np.ndarray | None:
     return np.frombuffer(row["vector"], dtype=np.float64) / row["tokens"] if row else None
 
 
-def trained(docs: DataFrame, vocabulary: Vocabulary, shares: tuple[int, ...] = TRAINING_SHARES) -> RecurrentModel:
-    """A model improved on part of the documents in each round."""
+def trained(docs: DataFrame, vocabulary: Vocabulary, rounds: int = TRAINING_ROUNDS) -> RecurrentModel:
+    """A model that has learned from every document (doc_id, text), each in one of the rounds."""
     model = RecurrentModel.untrained(vocabulary.model_counts())
-    for number, share in enumerate(shares):
+    for number in range(rounds):
         start, words = model.vector, docs.sparkSession.sparkContext.broadcast(vocabulary)
 
         def learn(batches, start=start, words=words):
@@ -130,7 +132,7 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, shares: tuple[int, ...] = T
             if tokens:
                 yield pa.RecordBatch.from_pydict({"vector": [(own.vector.astype(np.float64) * tokens).tobytes()], "tokens": [tokens]})
 
-        chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == number % share).select("text")
+        chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == number).select("text")
         mean = averaged(stored(chosen.mapInArrow(learn, "vector binary, tokens long"), "language-models"))
         if mean is not None:
             model = RecurrentModel(mean)
@@ -138,7 +140,7 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, shares: tuple[int, ...] = T
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of ``docs`` (doc_id, text, held_out) by a model of the texts in ``training``.
+    """Scores of ``docs`` (doc_id, text, held_out) by a model of the documents in ``training`` (doc_id, text).
 
     Columns: doc_id, held_out, n_tokens, n_known (tokens that occur in
     training), train_tokens, and the base-10 log-probabilities base_score

@@ -164,6 +164,20 @@ def test_language_model_learns_order_and_counts_exactly(spark, odd_docs, no_docs
         assert len(scores) == 9 and all(np.isfinite(row["score"]) and np.isfinite(row["base_score"]) for row in scores)
 
 
+def test_every_document_is_learned_and_copies_are_spread(spark, monkeypatch):
+    learned, averaged = [], language_model.averaged
+
+    def counted(models):
+        learned.append(models.agg(F.sum("tokens")).first()[0])
+        return averaged(models)
+
+    monkeypatch.setattr(language_model, "averaged", counted)
+    rows = [(i, "one text that many documents hold" if i % 2 else f"text number {i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    language_model.trained(docs, language_model.Vocabulary(language_model.word_counts(docs)))
+    assert sum(learned) == 200 * 7 + 200 * 4 and max(learned) < 0.4 * sum(learned)
+
+
 def test_neighbours_match_brute_force(spark):
     random_state = np.random.default_rng(3)
     vectors = random_state.normal(size=(900, 8)).astype(np.float32) * random_state.uniform(0.5, 2, (900, 1)).astype(np.float32)
