@@ -129,6 +129,8 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, rounds: int = TRAINING_ROUN
                 names, at, counts = indexed_words(batch["text"])
                 own.run(documents_of(words.value.places(names)[at], counts), learn=True)
                 tokens += int(counts.sum()) + len(counts)
+            if own.seen:
+                own.step()      # with the tokens left since the last one
             if tokens:
                 yield pa.RecordBatch.from_pydict({"vector": [(own.vector.astype(np.float64) * tokens).tobytes()], "tokens": [tokens]})
 

@@ -165,8 +165,11 @@ class RecurrentModel:
         return totals
 
     def step(self) -> None:
-        """Adagrad: each parameter moves by its mean gradient over the root of its squares so far."""
-        self.gradient /= self.seen
+        """Adagrad: each parameter moves by its mean gradient over the root of its squares so far.
+
+        In a step over fewer than ``STEP_TOKENS`` tokens, a token weighs no more than in a full one.
+        """
+        self.gradient /= max(self.seen, STEP_TOKENS)
         self.squares += self.gradient * self.gradient
         self.vector -= RATE * self.gradient / np.sqrt(self.squares)
         self.gradient[:] = 0

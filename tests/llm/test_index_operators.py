@@ -178,6 +178,14 @@ def test_every_document_is_learned_and_copies_are_spread(spark, monkeypatch):
     assert sum(learned) == 200 * 7 + 200 * 4 and max(learned) < 0.4 * sum(learned)
 
 
+def test_few_documents_are_learned_too(spark):
+    docs = spark.createDataFrame([(i, "one two three four") for i in range(40)], "doc_id long, text string")
+    vocabulary = language_model.Vocabulary(language_model.word_counts(docs))
+    document = [np.array([vocabulary.place[word] for word in ("one", "two", "three", "four", language_model.END)])]
+    untrained = recurrent.RecurrentModel.untrained(vocabulary.model_counts())
+    assert language_model.trained(docs, vocabulary).run(document)[0] > untrained.run(document)[0] + 0.1
+
+
 def test_neighbours_match_brute_force(spark):
     random_state = np.random.default_rng(3)
     vectors = random_state.normal(size=(900, 8)).astype(np.float32) * random_state.uniform(0.5, 2, (900, 1)).astype(np.float32)
