@@ -121,3 +121,18 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
     empty = toxicity.fit(no_docs, docs.select("doc_id", "toxic").limit(0))
     assert {row[0] for row in odd_docs.select(toxicity.toxicity(F.col("text"), empty)).collect()} == {0.0}
+
+
+def test_insults_of_ordinary_words_are_found_by_their_order(spark):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(1500):
+        text, toxic = draw.choices(words, k=40), int(i % 5 == 0)
+        at = draw.randrange(39)
+        text[at:at + 2] = ["w7", "w9"] if toxic else draw.choice([["w9", "w7"], ["w7", "w8"]])     # a made-up insult
+        rows.append((i, " ".join(text), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id < 1000").select("doc_id", "toxic"))
+    scored = docs.where("doc_id >= 1000").select("toxic", (toxicity.toxicity(F.col("text"), model) >= 0.5).cast("int").alias("p")).collect()
+    assert sum(row["toxic"] == row["p"] for row in scored) >= 0.95 * len(scored)
