@@ -2,14 +2,16 @@
 
 Known formats are found by pattern. Beside them, every long run of encoding
 characters is tested for randomness. Its encoding is inferred first (hex,
-base32 or base64), then three tests ask whether its symbols could be
-independent uniform draws: chi-squared uniformity over the alphabet, the
-number of runs above and below the middle of the alphabet, and the correlation
-of neighbouring symbols. A run that passes all three must also be unlike
-ordinary text: the same chi-squared statistic gives the probability that text
-of this length is spread so evenly, and the Benjamini-Hochberg rule over all
-candidates of the document bounds the share of false discoveries. Short
-strings can't reach a small probability, so length is taken into account.
+base32, base36 or base64; dashes may group the symbols of the first three), then
+three tests ask whether its symbols could be independent uniform draws:
+chi-squared uniformity over the alphabet, the number of runs above and below the
+middle of the alphabet, and the correlation of neighbouring symbols. A run that
+passes all three must also be unlike ordinary text, where some letters are
+common and letters, digits and capitals rarely alternate. Ordinary text is x
+times as likely under uniform draws with a probability of 1/x at most, and the
+Benjamini-Hochberg rule over all runs of the document with an encoding bounds
+the share of false discoveries. Short strings can't reach a small probability,
+so length is taken into account.
 
 Positions count code points; ends are exclusive. Null and empty texts have no
 spans. Only rows themselves are read, so repeated rows get equal results.
@@ -17,6 +19,8 @@ spans. Only rows themselves are read, so repeated rows get equal results.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +33,23 @@ KNOWN_FORMATS = {
 KINDS = (*KNOWN_FORMATS, "random")
 ENCODED_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
-# Inferred encodings: the form of the run, its alphabet, and how much more than uniformly
-# ordinary strings of that form repeat their symbols (alphabet size x sum of squared shares - 1).
+# Inferred encodings: the form of the run and its alphabet.
 ENCODINGS = (
-    (r"^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$", "0123456789ABCDEF", 0.6),
-    (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.2),
+    (r"^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f-]+|[0-9A-F-]+)$", "0123456789ABCDEF"),
+    (r"^(?=.*[2-7])(?=.*[A-Za-z])([a-z2-7-]+|[A-Z2-7-]+)$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+    (r"^(?=.*[0-9])(?=.*[A-Za-z])([a-z0-9-]+|[A-Z0-9-]+)$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
 )
+# Ordinary strings, with probabilities rounded up: symbols among their kind, a change between letters
+# and digits or from small letters to capitals, and a capital after another beside small letters.
+ORDINARY_SYMBOLS = {symbol: share for symbols, share in (
+    ("ETAOINSR", 0.09), ("HLDCUM", 0.04), ("GPBFVWYK", 0.02), ("JXQZ", 0.01), ("0123456789+/", 0.1)) for symbol in symbols}
+ORDINARY_CHANGE = 0.03
+ORDINARY_CAPITALS = 0.15
 TEST_LIMIT = 3.3        # standard deviations at which a test of randomness fails, two-sided p = 0.001
 FALSE_DISCOVERIES = 0.01
 
 
-def normal_cdf(z: Column) -> Column:
-    """Standard normal distribution function, by its logistic approximation (error below 0.0002)."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * F.pow(z, F.lit(3)))))
-
-
 def located(text: Column, pattern: str, group: int, least: int) -> Column:
     """All matches of ``pattern`` as structs (start, end, value), dropping those whose group is too short.
 
@@ -68,11 +73,17 @@ def located(text: Column, pattern: str, group: int, least: int) -> Column:
 
 
 def evidence(run: Column) -> Column:
-    """Probability that an ordinary string is spread as evenly as ``run``; 1 where a test rules out randomness."""
-    result = F.lit(1.0)
-    for form, alphabet, excess in reversed(ENCODINGS):
+    """Bound on the probability that an ordinary string looks as random as ``run``.
+
+    It is 1 where a test rules out randomness, and null for a run of no known encoding.
+    """
+    result = F.lit(None).cast("double")
+    kinds = F.translate(run, "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "0" * 10 + "a" * 26 + "A" * 26)
+    changes_of_kind = F.regexp_count(kinds, F.lit("[aA](?=0)|0(?=[aA])|a(?=A)"))
+    capitals = F.regexp_count(kinds, F.lit("A(?=A)"))
+    for form, alphabet in reversed(ENCODINGS):
         k = len(alphabet)
-        value = F.translate(F.upper(run) if k < 64 else run, "-_", "+/")
+        value = F.translate(run, "-_", "+/") if k == 64 else F.translate(F.upper(run), "-", "")
         n = F.length(value).cast("double")
         counts = [n - F.length(F.replace(value, F.lit(symbol), F.lit(""))) for symbol in alphabet]
         chi2 = k / n * sum((c * c for c in counts[1:]), counts[0] * counts[0]) - n
@@ -95,8 +106,11 @@ def evidence(run: Column) -> Column:
         variance = F.greatest(squares - total * total / n, F.lit(1e-9))
         serial = (products - total * total / n) / variance * F.sqrt(n)
 
-        mean = (k - 1) + (n - 1) * excess
-        ordinary = normal_cdf((chi2 - mean) / F.sqrt(2 * (k - 1) + 4 * (n - 1) * excess))
+        logs = [count * math.log(k * ORDINARY_SYMBOLS[symbol.upper()]) for symbol, count in zip(alphabet, counts)]
+        likelihood = sum(logs[1:], logs[0]) + changes_of_kind * math.log(ORDINARY_CHANGE)
+        if k == 64:
+            likelihood += capitals * math.log(ORDINARY_CAPITALS)
+        ordinary = F.exp(F.least(likelihood, F.lit(0.0)))
         random = (uniform < TEST_LIMIT) & (F.abs(runs) < TEST_LIMIT) & (F.abs(serial) < TEST_LIMIT)
         result = F.when(run.rlike(form), F.when(random, ordinary).otherwise(1.0)).otherwise(result)
     return result
@@ -122,8 +136,9 @@ def secret_spans(docs: DataFrame, name: str = "secrets") -> DataFrame:
     found = docs.select(*columns, F.struct(known.alias("known"), located(text, ENCODED_RUN, 0, 20).alias("runs")).alias(name))
     known, runs = F.col(name)["known"], F.col(name)["runs"]
     new = F.filter(runs, lambda r: ~F.exists(known, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    tested = found.withColumn(name, F.struct(known.alias("known"), F.when(F.size(runs) > 0, F.transform(
-        new, lambda r: F.struct(evidence(r["value"]).alias("p"), r["start"].alias("start"), r["end"].alias("end")))).alias("runs")))
+    tested = found.withColumn(name, F.struct(known.alias("known"), F.when(F.size(runs) > 0, F.filter(F.transform(
+        new, lambda r: F.struct(evidence(r["value"]).alias("p"), r["start"].alias("start"), r["end"].alias("end"))),
+        lambda r: r["p"].isNotNull())).alias("runs")))
     random = F.when(F.size(runs) > 0, F.transform(discoveries(runs), span(len(KNOWN_FORMATS))))
     return tested.withColumn(name, F.array_sort(F.when(random.isNull(), known).otherwise(F.concat(known, random))))
 

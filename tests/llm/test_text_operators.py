@@ -1,5 +1,6 @@
 import random
 import re
+import uuid
 from collections import Counter
 
 import pytest
@@ -57,6 +58,23 @@ def test_random_strings_are_found_and_ordinary_ones_are_not(spark):
     assert secret_scan.redacted_documents(df.where("secret").limit(1)).first()["text"].startswith("see ")
 
 
+def test_random_strings_of_every_encoding_are_found(spark):
+    draw, letters, digits = random.Random(5), "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"HEX": digits + "ABCDEF", "BASE32": letters.upper() + "234567", "base32": letters + "234567", "base36": letters + digits,
+                 "base64": letters + letters.upper() + digits + "+/"}
+    # Made-up keys, alone or among ten ordinary long runs.
+    names = " ".join(f"data/region{i}/monthly-reports/Summary-of-Deliveries-{2010 + i}" for i in range(10))
+    rows = [(name, n, long, f"{names if long else ''} key {''.join(draw.choices(symbols, k=n))} end")
+            for name, symbols in alphabets.items() for n in (20, 26, 32, 44, 64) for long in (False, True) for _ in range(100)]
+    rows += [("uuid", 36, long, f"{names if long else ''} key {uuid.UUID(int=draw.getrandbits(128), version=4)} end")
+             for long in (False, True) for _ in range(100)]
+    found = Counter()
+    for row in secret_scan.secret_spans(spark.createDataFrame(rows, "name string, n int, long boolean, text string")).collect():
+        key = row["text"].rindex(" key ") + 5, len(row["text"]) - 4
+        found[row["name"], row["n"], row["long"]] += [(s["start"], s["end"]) for s in row["secrets"]] == [key]
+    assert len(found) == 52 and all(n >= (60 if length == 20 else 80 if length < 32 else 90) for (_, length, _), n in found.items()), found
+
+
 def test_redaction_and_odd_rows(spark, odd_docs, no_docs):
     df = spark.createDataFrame([(f"a password=abcdef b {KEY}",)], "text string")
     assert secret_scan.redacted_documents(df).first()["text"] == "a [SECRET] b [SECRET]"
