@@ -87,6 +87,7 @@ def receivals_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 PLANNED_BATCHES = 1000     # cut points the driver holds at a time
+UNREGISTERED = -(1 << 62)  # the batch of rows without a registration time
 
 
 def batch_bounds(receivals: DataFrame, batch_rows: int, planned: int = PLANNED_BATCHES) -> list[int]:
@@ -131,10 +132,19 @@ def load_incrementally(spark: SparkSession, receivals: DataFrame, base: str, bat
     that the input has gained since then are taken in, and a batch that was cut
     short at any moment is either replaced or never read. New rows must not be
     registered before that batch. ``stop_after`` ends the run after so many
-    batches.
+    batches. Rows without a registration time have a batch of their own, which
+    every run writes first and doesn't count.
     """
     progress = f"{base}/_progress"
-    start = _committed(spark, progress).agg(F.max("batch")).first()[0]
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        curated, bad = split_receivals(rows)
+        curated.drop("arrival_month").write.mode("overwrite").parquet(f"{base}/table/batch={batch}")
+        bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch}")
+        spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("append").json(progress)
+
+    write_batch(receivals.where(F.col("registered_at").isNull()), UNREGISTERED)
+    start = _committed(spark, progress).where(F.col("batch") != UNREGISTERED).agg(F.max("batch")).first()[0]
     if start is None:
         start = receivals.agg(F.min(F.unix_micros("registered_at"))).first()[0] or 0
     ran = 0
@@ -143,10 +153,7 @@ def load_incrementally(spark: SparkSession, receivals: DataFrame, base: str, bat
         whole = rest.count() <= PLANNED_BATCHES * batch_rows
         ends = [end for end in batch_bounds(rest, batch_rows) if end > start]
         for end in [*ends, None] if whole or not ends else ends:
-            curated, bad = split_receivals(registered_between(receivals, start, end))
-            curated.drop("arrival_month").write.mode("overwrite").parquet(f"{base}/table/batch={start}")
-            bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch={start}")
-            spark.createDataFrame([(start,)], "batch long").coalesce(1).write.mode("append").json(progress)
+            write_batch(registered_between(receivals, start, end), start)
             start, ran = end, ran + 1
             if ran == stop_after:
                 break

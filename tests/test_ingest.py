@@ -46,6 +46,16 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, scratch):
     assert again.count() == once.count()
 
 
+def test_incremental_load_keeps_rows_without_registration_time(spark, scratch):
+    rows = [(*row[:-1], None) if i % 8 == 0 else row for i, row in enumerate(_receivals(40))]
+    raw = spark.read.parquet(f"{write_tables(spark, f'{scratch}/data', {'receivals': rows})}/receivals.parquet")
+    once = ingest.read_curated(spark, _full(spark, raw, f"{scratch}/full"))
+    for _ in range(2):
+        done = ingest.load_incrementally(spark, raw, f"{scratch}/incremental", batch_rows=20)
+        assert done.where("registered_at is null").count() == 6
+        assert done.exceptAll(once).count() == 0 and once.exceptAll(done).count() == 0
+
+
 def _full(spark, raw, path):
     ingest.write_curated(raw, path, f"{path}_quarantine")
     return path
