@@ -30,3 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: Column, n_folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo ``n_folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``limit`` of them.
+
+    Rows are cut off at a value of ``n``, so which ones are returned never
+    depends on their order. The value comes from a histogram of a few hundred
+    steps, the only thing that reaches the driver.
+    """
+    step = F.floor(F.log2("n") * 8)
+    cut = None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        limit -= row["count"]
+        if limit < 0:
+            break
+        cut = row["step"]
+    return counts.where(F.lit(False) if cut is None else step >= cut)

@@ -23,9 +23,9 @@ BATCH_BYTES = 4_000_000       # text handled at a time
 ODD = 0                       # the place of pieces that touch other white space
 
 
-def default_tokenizer() -> str:
-    """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names; the byte-level one if none is given."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class Encoder:

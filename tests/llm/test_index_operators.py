@@ -81,8 +81,9 @@ def test_plan_places_every_document_once(counts):
     for parts in filled.values():
         ends = np.cumsum([length for _, length in sorted(parts)])
         assert ends[-1] <= 64 and [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]]
-    total = sum(length * n for length, n in counts.items())
-    assert plan.n_sequences <= 1.5 * total / 64 + 2
+    tokens = sum(length * n for length, n in counts.items())
+    halves = sum(n for length, n in counts.items() if length > 32)      # no two of them fit together
+    assert plan.n_sequences <= 1.5 * max(tokens / 64, halves) + 2
 
 
 def test_packed_pieces_cover_all_tokens(spark, odd_docs, no_docs):
