@@ -33,7 +33,7 @@ LENGTH = 50                  # bytes of a repeated string
 GRAM = 16                    # bytes of the grams that strings are dealt out by
 WORD = 8                     # bytes of the first buckets
 SLICE_BYTES = 4_000_000      # text handled at a time
-PART_BYTES = 16_000_000      # text behind the stretches of one part; they overlap, so they take about four times this
+PART_BYTES = 10_000_000      # text behind the stretches of one part; they overlap, so they take about four times this
 WITHOUT_ID = (1 << 63) - 1
 STRETCH = pa.schema([("length", pa.uint8()), ("gram", pa.uint8()), ("doc", pa.int64()), ("copy", pa.int32()),
                      ("start", pa.int32()), ("end", pa.int32())])
@@ -68,6 +68,8 @@ def stretches(data: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarr
     word = words(np.append(data, np.zeros(LENGTH + WORD, dtype=np.uint8)))
     n = len(data) + LENGTH - GRAM
     hashes = gram_hashes(word[:n], word[GRAM - WORD:GRAM - WORD + n])
+    # Word starts lie apart, so preferring them gives fewer and longer stretches.
+    hashes = hashes >> np.uint64(1) | (word[:n] >> np.uint64(56) != 0x20).astype(np.uint64) << np.uint64(63)
     # The position in the low bits makes the first of equal grams the smallest.
     least, width = hashes & ~np.uint64(0xFFFFFF) | np.arange(n, dtype=np.uint64), 1
     while width < LENGTH - GRAM + 1:
@@ -174,8 +176,10 @@ def repeated_in(text: bytes, part: pa.Table) -> pa.Table:
         word, place = np.ndarray((len(data) - WORD + 1,), dtype=">u8", buffer=data, strides=(1,)), place + offsets[:-1]
         _, gram, counts = np.unique(gram_hashes(*[word[place + at].astype(np.uint64) for at in (0, GRAM - WORD)]),
                                     return_inverse=True, return_counts=True)
-        chosen = np.flatnonzero(counts[gram] > 1)
-        if len(chosen):
+        shared = np.flatnonzero(counts[gram] > 1)
+        shared = shared[np.argsort(gram[shared], kind="stable")]
+        before = np.cumsum(np.diff(offsets)[shared])[np.searchsorted(gram[shared], gram[shared])] // SLICE_BYTES     # strings of one gram stay together
+        for chosen in np.split(shared, np.flatnonzero(np.diff(before)) + 1) if len(shared) else []:
             lengths = np.diff(offsets)[chosen]
             bucket = string_buckets(np.frombuffer(gathered(data, offsets[chosen], lengths).buffers()[2], dtype=np.uint8))
             ends = np.cumsum(lengths)
@@ -205,7 +209,7 @@ def repeated_spans(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
         for batch in batches:
             texts = pc.fill_null(batch["text"].cast(pa.large_binary()), b"")
             for part, text, table in dealt(texts, batch["doc"].to_numpy(), batch["copy"].to_numpy(), n_parts):
-                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "text": [zstandard.compress(text, 3)],
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "text": [zstandard.compress(text, 6)],
                                                   "stretches": [packed(table)]})
 
     def repeated(group: pa.Table) -> pa.Table:
@@ -225,11 +229,17 @@ def without_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce(doc_id, F.lit(WITHOUT_ID)).alias("doc"), F.hash("text").alias("copy"), "text")
     spans = repeated_spans(docs, part_bytes).groupBy("doc", "copy").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
+    def small(batches):
+        for batch in batches:
+            texts = [zstandard.compress(text.as_buffer() or b"", 3) for text in batch["text"].cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["doc"], batch["copy"], pa.array(texts, pa.binary())], names=names)
+
     def cut(batches):
         for batch in batches:
-            texts, removed, kept = pc.fill_null(batch["text"].cast(pa.large_binary()), b""), [], []
-            for text, found in zip(texts, batch["spans"]):
-                data, runs = memoryview(text.as_buffer()), []
+            sizes, removed, kept = [], [], []
+            for text, found in zip(batch["text"], batch["spans"]):
+                data, runs = memoryview(zstandard.decompress(text.as_buffer())), []
+                sizes.append(len(data))
                 if found.is_valid:
                     start, end = (found.values.field(name).to_numpy() for name in ("start", "end"))
                     _, start, end = merged(np.zeros(len(start), dtype=np.int64), start, end)
@@ -238,11 +248,13 @@ def without_repeats(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
                 removed.append([{"start": start, "end": end} for start, end in runs])
                 kept.append(b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pc.binary_length(texts).cast(pa.int64()), pa.array(removed, batch["spans"].type), pa.array(kept, pa.binary())],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, batch["spans"].type), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(spans, ["doc", "copy"], "left").select("doc_id", "text", "spans").mapInArrow(
+    names = ["doc_id", "doc", "copy", "text"]
+    texts = docs.select(names).mapInArrow(small, f"doc_id {id_type}, doc long, copy int, text binary")      # half as much to shuffle
+    return texts.join(spans, ["doc", "copy"], "left").select("doc_id", "text", "spans").mapInArrow(
         cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
 
 
