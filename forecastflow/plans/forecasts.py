@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastflow.functions.numbers import pinball
-from forecastflow.functions.timestamps import shift_years
+from forecastflow.functions.numbers import finite, pinball
+from forecastflow.functions.timestamps import ARRIVAL_UTC_SQL, shift_years
 from forecastflow.operators.series import running_sum
-from forecastflow.plans.receivals import daily_weights
+from forecastflow.plans.receivals import daily_weights, latest_receivals
 from forecastflow.plans.scoring import Q, submission_checks, typed_predictions
 from forecastflow.session import job_path, work_dir
 from forecastflow.sources.csv import read_submission_csv, write_csv
@@ -46,9 +46,9 @@ def window_totals(daily: DataFrame, windows: DataFrame, ids: Sequence[str],
                   how="left").select(*ids, F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
-def shifted_windows(mapping: DataFrame, years: Column | int) -> DataFrame:
-    """Mapping windows moved by whole years (29 February becomes 28 February)."""
-    return mapping.select("ID", "rm_id",
+def shifted_windows(mapping: DataFrame, years: Column | int, *others: str) -> DataFrame:
+    """Mapping windows moved by whole years (29 February becomes 28 February), with ``others`` of its columns."""
+    return mapping.select("ID", "rm_id", *others,
                           shift_years(F.col("forecast_start_date"), years).alias("window_start"),
                           shift_years(F.col("forecast_end_date"), years).alias("window_end"))
 
@@ -136,6 +136,50 @@ def rolling_backtest(spark: SparkSession, root: str, first_year: int = 2011, las
         F.count(F.lit(1)).alias("n_ids"), F.avg(pinball(F.col("truth") - F.col("p"), q)).alias("score"))
 
 
+FACTORS = [i / 10 for i in range(11)]
+
+
+def season_totals(receivals: DataFrame, mapping: DataFrame, years: int) -> DataFrame:
+    """(ID, rm_id, totals): each target window's weight 1 to ``years`` years earlier, never negative.
+
+    Every receival counts once, with its latest version; weights that aren't finite don't count.
+    """
+    latest = latest_receivals(receivals).where(F.col("rm_id").isNotNull() & finite(F.col("net_weight")))
+    daily = latest.where(F.col("date_arrival").isNotNull()).groupBy("rm_id", F.to_date("date_arrival").alias("day")).agg(
+        F.sum("net_weight").alias("total_weight"))
+    shifts = F.explode(F.sequence(F.lit(1), F.lit(years))).alias("years")
+    windows = shifted_windows(mapping.select("*", shifts), -F.col("years"), "years")
+    totals = window_totals(daily, windows, ["ID", "years"]).withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    by_year = F.transform(F.sort_array(F.collect_list(F.struct("years", "weight"))), lambda year: year["weight"])
+    return mapping.select("ID", "rm_id").join(totals.groupBy("ID").agg(by_year.alias("totals")), "ID")
+
+
+def tuned_factors(seasons: DataFrame, factors: Sequence[float] = FACTORS, q: float = Q) -> DataFrame:
+    """(rm_id, factor): the share of last year's total that would have forecast each material best.
+
+    Every past year is forecast from the one before it, and the losses of all
+    factors are added up in one aggregate. Losses that differ by rounding tie,
+    and the smallest factor wins.
+    """
+    years = F.arrays_zip(F.slice("totals", F.lit(1), F.size("totals") - 1).alias("truth"), F.slice("totals", F.lit(2), F.size("totals") - 1).alias("before"))
+    loss = lambda factor: F.sum(F.aggregate(years, F.lit(0.0), lambda total, year: total + pinball(year["truth"] - factor * year["before"], q)))
+    losses = seasons.groupBy("rm_id").agg(F.array(*[F.struct(loss(a).alias("loss"), F.lit(a).alias("factor")) for a in factors]).alias("losses"))
+    least = F.array_min(F.transform("losses", lambda each: each["loss"]))
+    tied = F.filter("losses", lambda each: each["loss"] <= least * (1 + 1e-9))
+    return losses.select("rm_id", F.array_min(F.transform(tied, lambda each: each["factor"])).alias("factor"))
+
+
+def tuned_season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every target as a share of last year's total, tuned per material on four past years, and written as a submission."""
+    work_dir(spark)
+    seasons = season_totals(*_inputs(spark, root), years=5).checkpoint()
+    forecast = seasons.join(tuned_factors(seasons), "rm_id").select(
+        "ID", "rm_id", "factor", (F.col("factor") * F.col("totals")[0]).alias("predicted_weight"))
+    write_csv(forecast.select("ID", "predicted_weight"), f"{job_path(spark, 'tuned_season_forecast', root)}/submission",
+              single_file=True, mode="overwrite")
+    return forecast
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views) for testing the jobs above. The
 # window total is a direct range join here; the job avoids that product.
@@ -158,6 +202,27 @@ FROM win LEFT JOIN daily ON daily.rm_id = win.rm_id AND daily.day BETWEEN win.wi
 GROUP BY 1, 2, 3, 4
 """
 
+TUNED_SEASON_FORECAST_SQL = f"""
+WITH latest AS (
+  SELECT *, {ARRIVAL_UTC_SQL} AS arrival FROM receivals QUALIFY row_number() OVER (
+    PARTITION BY purchase_order_id, purchase_order_item_no, receival_item_no
+    ORDER BY registered_at DESC, net_weight DESC NULLS LAST, batch_id DESC NULLS LAST, rm_id DESC NULLS LAST) = 1),
+daily AS (SELECT rm_id, CAST(arrival AS DATE) AS day, sum(net_weight) AS w FROM latest WHERE isfinite(net_weight) GROUP BY 1, 2),
+spans AS (
+  SELECT ID, rm_id, k, CAST(forecast_start_date - to_years(k) AS DATE) AS a, CAST(forecast_end_date - to_years(k) AS DATE) AS b
+  FROM prediction_mapping, (SELECT CAST(unnest(range(1, 6)) AS INT) AS k) years),
+totals AS (
+  SELECT ID, spans.rm_id, k, greatest(coalesce(sum(w), 0.0), 0.0) AS t
+  FROM spans LEFT JOIN daily ON daily.rm_id = spans.rm_id AND day BETWEEN a AND b GROUP BY ALL),
+losses AS (
+  SELECT n.rm_id, f / 10 AS factor, sum(greatest(0.2e0 * (n.t - f / 10 * o.t), (0.2e0 - 1) * (n.t - f / 10 * o.t))) AS loss
+  FROM totals n JOIN totals o ON o.ID = n.ID AND o.k = n.k + 1, (SELECT unnest(range(11)) AS f) factors GROUP BY ALL),
+best AS (
+  SELECT rm_id, min(factor) AS factor FROM losses JOIN (SELECT rm_id, min(loss) AS least FROM losses GROUP BY rm_id) l USING (rm_id)
+  WHERE loss <= least * (1 + 1e-9) GROUP BY rm_id)
+SELECT ID, rm_id, factor, factor * t AS predicted_weight FROM totals JOIN best USING (rm_id) WHERE k = 1
+"""
+
 ZERO_SUBMISSION_SQL = """
 SELECT DISTINCT ID, 0.0::DOUBLE AS predicted_weight FROM prediction_mapping
 """

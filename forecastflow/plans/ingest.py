@@ -21,6 +21,9 @@ from forecastflow.sources.csv import read_submission_csv, write_csv
 from forecastflow.sources.tables import read_table
 
 CURATED_COLUMNS = [f.name for f in schemas.RECEIVALS.fields]
+CURATED = schemas.columns("rm_id BIGINT, purchase_order_id BIGINT, purchase_order_item_no INT, receival_item_no INT, batch_id BIGINT, "
+                          "date_arrival TIMESTAMP_NTZ, receival_status STRING, net_weight DOUBLE, supplier_id BIGINT, "
+                          "registered_at TIMESTAMP, arrival_month STRING")
 MALFORMED_ARRIVAL = "malformed date_arrival"
 
 
@@ -57,7 +60,7 @@ def write_curated(receivals: DataFrame, table: str, quarantine: str, mode: str =
 
 def read_curated(spark: SparkSession, table: str) -> DataFrame:
     """The curated receivals table, in declared column order."""
-    return spark.read.parquet(table).select(*CURATED_COLUMNS)
+    return spark.read.schema(CURATED).parquet(table).select(*CURATED_COLUMNS)
 
 
 def curated_period(spark: SparkSession, table: str, start: str, end: str) -> DataFrame:
@@ -69,7 +72,7 @@ def curated_period(spark: SparkSession, table: str, start: str, end: str) -> Dat
     history, and no text is parsed again.
     """
     first_month, last_month = start[:7], end[:7]
-    rows = spark.read.parquet(table)
+    rows = spark.read.schema(CURATED).parquet(table)
     kept = rows.where((F.col("arrival_month") >= first_month) & (F.col("arrival_month") <= last_month)
                       & in_period(F.col("date_arrival"), start, end))
     return kept.select(*CURATED_COLUMNS)
@@ -195,5 +198,5 @@ def submission_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     typed = parse_submissions(read_table(spark, root, "submissions")).select(
         "submission_id", "ID", "predicted_weight")
     write_csv(typed, path, partition_by=["submission_id"], mode="overwrite")
-    back = read_submission_csv(spark, path)
+    back = read_submission_csv(spark, path, "ID STRING, predicted_weight STRING, submission_id BIGINT")
     return back.select(F.col("submission_id").cast("bigint").alias("submission_id"), "ID", "predicted_weight")

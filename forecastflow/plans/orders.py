@@ -3,14 +3,14 @@ delivery times, fill rates and delivery delays against receivals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from forecastflow.functions.numbers import weight_sum
+from forecastflow.functions.numbers import nan_to_null, trim_space, weight_sum
 from forecastflow.functions.timestamps import datetime_text_valid, parse_utc
 from forecastflow.operators.latest import latest_per_key, merge_latest
-from forecastflow.plans.receivals import latest_receivals
+from forecastflow.plans.receivals import RECEIVAL_KEY, RECEIVAL_ORDER, latest_receivals
 from forecastflow.session import files_version, job_path, work_dir
 from forecastflow.sources import schemas
 from forecastflow.sources.tables import read_table
@@ -174,3 +174,93 @@ def supplier_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("supplier_id", "n_rows", "n_known",
                       F.when(F.col("n_known") > 0, F.col("n_on_time") / F.col("n_known")).alias("on_time_share"),
                       "mean_delay_days")
+
+
+FIRST_MONTH, LAST_MONTH = "2010-01-01", "2015-01-01"
+
+
+def first_known(instant: Column, first: str = FIRST_MONTH) -> Column:
+    """The first month start (UTC) after an instant, but none before ``first``."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.greatest(F.add_months(F.trunc(day, "month"), 1), F.lit(first).cast("date"))
+
+
+def receipt_changes(receivals: DataFrame, first: str = FIRST_MONTH) -> DataFrame:
+    """(line key, month, received_kg): by how much the weight known to be received on an order line changed for each month start.
+
+    A re-weighing replaces what was known of its receival, so only the difference counts.
+    """
+    known = latest_per_key(receivals.select(*RECEIVAL_KEY, "registered_at", "net_weight", "batch_id", "rm_id", "supplier_id", "date_arrival",
+                                            "receival_status", first_known(F.col("registered_at"), first).alias("month")),
+                           [*RECEIVAL_KEY, "month"], RECEIVAL_ORDER)
+    weight = F.coalesce(nan_to_null(F.col("net_weight")), F.lit(0.0))
+    before = F.lag(weight, 1, 0.0).over(Window.partitionBy(*RECEIVAL_KEY).orderBy("month"))
+    return known.select(*LINE_KEY, "month", (weight - before).alias("change")).groupBy(*LINE_KEY, "month").agg(F.sum("change").alias("received_kg"))
+
+
+def backlog_history(purchase_orders: DataFrame, receivals: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> DataFrame:
+    """Open order lines per month start and product, as they were known at that time.
+
+    Versions and receipts become changes at the first month start that knows of
+    them. One window per order line turns its changes, at most one a month, into
+    intervals in which nothing changes, and only these are spread over months. So
+    the history is read once, and what is recorded later can't reach an earlier month.
+    """
+    version = F.struct(*VERSION_ORDER)
+    versions = purchase_orders.groupBy(*LINE_KEY, first_known(F.col("modified_date_time"), first).alias("month")).agg(F.max(version).alias("version"))
+    changes = versions.withColumn("received_kg", F.lit(0.0)).unionByName(
+        receipt_changes(receivals, first).withColumn("version", F.lit(None).cast(versions.schema["version"].dataType)))
+    changes = changes.where(F.col("month") <= F.lit(last).cast("date")).groupBy(*LINE_KEY, "month").agg(
+        F.max("version").alias("version"), F.sum("received_kg").alias("received_kg"))
+    line = Window.partitionBy(*LINE_KEY).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(line), -1), F.lit(last).cast("date"))
+    states = changes.select(*LINE_KEY, "month", until.alias("until"), F.last("version", ignorenulls=True).over(line).alias("version"),
+                            F.sum("received_kg").over(line).alias("received_kg"))
+    is_open = F.lower(trim_space(F.col("version.status"))) == "open"
+    lines = with_kilograms(states.where(is_open).select("month", "until", "received_kg", "version.*"))
+    lines = lines.select("product_id", parse_utc(F.col("delivery_date")).alias("delivery_at"),
+                         F.greatest(nan_to_null(F.col("quantity_kg")) - F.col("received_kg"), F.lit(0.0)).alias("all"),
+                         F.col("quantity_kg").isNull() | F.isnan("quantity_kg"),
+                         F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("as_of")).toDF(
+        "product_id", "delivery_at", "outstanding", "unknown", "as_of")
+    known = F.when(~F.col("unknown"), F.col("outstanding"))
+    late = F.col("delivery_at") < F.col("as_of").cast("timestamp_ntz")
+    return lines.groupBy("as_of", "product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("unknown").alias("n_unknown"),
+        F.coalesce(F.sum(known), F.lit(0.0)).alias("outstanding_kg"), F.coalesce(F.sum(F.when(late, known)), F.lit(0.0)).alias("overdue_kg"))
+
+
+def order_backlog_history(spark: SparkSession, root: str) -> DataFrame:
+    """The order book at every month start: ordered but not yet received weight per product, and what was overdue."""
+    return backlog_history(read_table(spark, root, "purchase_orders"), read_table(spark, root, "receivals"))
+
+
+# Reference SQL (DuckDB, tables as views) for testing the backlog: every month start is worked out on its own.
+ORDER_BACKLOG_HISTORY_SQL = r"""
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2010-01-01', DATE '2015-01-01', INTERVAL 1 MONTH)) AS DATE) AS as_of),
+versions AS (
+  SELECT as_of, o.* FROM months JOIN purchase_orders o ON CAST(o.modified_date_time AS TIMESTAMPTZ) < CAST(as_of AT TIME ZONE 'UTC' AS TIMESTAMPTZ)
+  QUALIFY row_number() OVER (
+    PARTITION BY as_of, purchase_order_id, purchase_order_item_no
+    ORDER BY modified_date_time DESC, created_date_time DESC, status DESC NULLS LAST, quantity DESC NULLS LAST, unit DESC NULLS LAST,
+             delivery_date DESC NULLS LAST, product_id DESC NULLS LAST, product_version DESC NULLS LAST) = 1),
+weighed AS (
+  SELECT as_of, r.* FROM months JOIN receivals r ON CAST(r.registered_at AS TIMESTAMPTZ) < CAST(as_of AT TIME ZONE 'UTC' AS TIMESTAMPTZ)
+  QUALIFY row_number() OVER (
+    PARTITION BY as_of, purchase_order_id, purchase_order_item_no, receival_item_no
+    ORDER BY registered_at DESC, net_weight DESC NULLS LAST) = 1),
+received AS (
+  SELECT as_of, purchase_order_id, purchase_order_item_no, sum(CASE WHEN isnan(net_weight) THEN 0 ELSE net_weight END) AS kg
+  FROM weighed GROUP BY ALL),
+lines AS (
+  SELECT as_of, product_id,
+         quantity * CASE upper(trim(unit)) WHEN 'KG' THEN 1.0 WHEN 'LBS' THEN 0.45359237 WHEN 'T' THEN 1000.0 END AS ordered,
+         coalesce(kg, 0) AS kg,
+         TRY_CAST(regexp_replace(CASE WHEN regexp_matches(delivery_date, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN delivery_date
+                                      ELSE delivery_date || 'Z' END, ' ([+-][0-9]{2}:[0-9]{2})$', '\1') AS TIMESTAMPTZ) AS delivery
+  FROM versions LEFT JOIN received USING (as_of, purchase_order_id, purchase_order_item_no) WHERE lower(trim(status)) = 'open')
+SELECT as_of, product_id, count(*) AS n_lines, count(*) FILTER (WHERE ordered IS NULL OR isnan(ordered)) AS n_unknown,
+       coalesce(sum(greatest(ordered - kg, 0)) FILTER (WHERE NOT isnan(ordered)), 0.0)::DOUBLE AS outstanding_kg,
+       coalesce(sum(greatest(ordered - kg, 0)) FILTER (WHERE NOT isnan(ordered) AND delivery < CAST(as_of AT TIME ZONE 'UTC' AS TIMESTAMPTZ)), 0.0)::DOUBLE AS overdue_kg
+FROM lines GROUP BY as_of, product_id
+"""

@@ -18,6 +18,7 @@ from forecastflow.plans.deliveries import normalize_receivals
 from forecastflow.sources.tables import read_table
 
 RECEIVAL_KEY = ["purchase_order_id", "purchase_order_item_no", "receival_item_no"]
+RECEIVAL_ORDER = ["registered_at", "net_weight", "batch_id", "rm_id", "supplier_id", "date_arrival", "receival_status"]
 LATE_HOURS = 48.0
 
 
@@ -34,9 +35,7 @@ def latest_receivals(receivals: DataFrame) -> DataFrame:
     text fails the job); it is parsed after the choice, so jobs that do not
     use the arrival never parse it.
     """
-    order = ["registered_at", "net_weight", "batch_id", "rm_id", "supplier_id", "date_arrival",
-             "receival_status"]
-    latest = latest_per_key(receivals, RECEIVAL_KEY, order)
+    latest = latest_per_key(receivals, RECEIVAL_KEY, RECEIVAL_ORDER)
     return latest.select(*RECEIVAL_KEY, "rm_id", "batch_id",
                          utc_wall_time(F.col("date_arrival"), "date_arrival").alias("date_arrival"),
                          "receival_status", "net_weight", "supplier_id", "registered_at")

@@ -321,7 +321,7 @@ def align_predictions(spark: SparkSession, root: str) -> DataFrame:
     present = parsed.join(solution, on="ID", how="inner").select(
         "submission_id", "ID", "weight", "predicted_weight", F.lit(True).alias("has_prediction"))
     absent = (missing_keys(parsed.select("submission_id"), "submission_id",
-                           parsed.select("submission_id", "ID"), solution, "ID")
+                           present.select("submission_id", "ID"), solution, "ID")
               .join(solution, on="ID", how="inner")
               .select("submission_id", "ID", "weight", F.lit(None).cast("double").alias("predicted_weight"),
                       F.lit(False).alias("has_prediction")))
@@ -368,7 +368,7 @@ def missing_summary(spark: SparkSession, root: str, shown: int = 5) -> DataFrame
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views) for testing the jobs above.
 
-_PARSED_SQL = r"""
+PARSED_SQL = r"""
   SELECT submission_id, team_id, ID, predicted_weight AS predicted_text, t,
          CASE WHEN t IS NULL OR t IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null',
                                       'None', '<NA>', '#N/A') THEN 'missing'
@@ -383,18 +383,18 @@ _PARSED_SQL = r"""
 
 RELEVANT_PREDICTIONS_SQL = f"""
 SELECT submission_id, team_id, ID, predicted_text, predicted_weight
-FROM ({_PARSED_SQL}) p WHERE ID IN (SELECT ID FROM solution)
+FROM ({PARSED_SQL}) p WHERE ID IN (SELECT ID FROM solution)
 """
 
 SCHEMA_CHECKS_SQL = f"""
 SELECT submission_id, count(*) AS n_rows, count(*) FILTER (WHERE kind = 'non_numeric') AS n_non_numeric,
        min(predicted_text) FILTER (WHERE kind = 'non_numeric') AS first_non_numeric,
        count(*) FILTER (WHERE kind = 'non_numeric') = 0 AS numeric
-FROM ({_PARSED_SQL}) p GROUP BY submission_id
+FROM ({PARSED_SQL}) p GROUP BY submission_id
 """
 
 SCORE_SUBMISSION_SQL = f"""
-WITH parsed AS ({_PARSED_SQL}),
+WITH parsed AS ({PARSED_SQL}),
 sol AS (SELECT ID, count(*) AS n_sol, any_value(weight) AS weight FROM solution GROUP BY ID),
 facts AS (
   SELECT coalesce(sum(n), 0) AS sol_rows, count(*) AS sol_ids, count(*) FILTER (WHERE n > 1) AS sol_dups,

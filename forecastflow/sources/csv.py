@@ -102,15 +102,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     writer.csv(path)
 
 
-def read_submission_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_submission_csv(spark: SparkSession, path: str, texts: str | None = None) -> DataFrame:
     """Read forecast files with header ``ID,predicted_weight`` back into typed rows.
 
     Values use the prediction text rules, so ``inf`` and ``-inf`` come back as
     infinities and empty fields as null. Partition folders (``name=value``)
-    become columns as usual.
+    become columns as usual. A folder without files needs ``texts``, the stored
+    columns as text and the partition columns in DDL form.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(path))
+           .option("mode", "FAILFAST").csv(path, schema=texts))
     extra = [c for c in raw.columns if c not in ("ID", "predicted_weight")]
     return raw.select(*extra, F.col("ID").cast("bigint").alias("ID"),
                       prediction_value(F.col("predicted_weight")).alias("predicted_weight"))

@@ -94,3 +94,9 @@ def test_curated_period_prunes_months(spark, scratch):
     assert p.count() == 11
     plan = p._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(arrival_month" in plan and "GreaterThanOrEqual(date_arrival" in plan
+
+
+def test_empty_tables_stay_empty(spark, scratch):
+    root = write_tables(spark, scratch, {"receivals": [], "submissions": []})
+    assert ingest.receivals_ingest(spark, root).count() == 0
+    assert ingest.submission_roundtrip(spark, root).count() == 0

@@ -2,6 +2,7 @@ import datetime as dt
 
 from forecastflow.sources import schemas
 from forecastflow.streaming.receivals import run_daily_totals, run_running_totals
+from forecastflow.streaming.weighings import HEARTBEAT, run_unregistered_loads
 
 T0 = dt.datetime(2014, 3, 1, 8, 0)
 
@@ -40,3 +41,25 @@ def test_streams_restart_and_match_batch(spark, scratch):
     assert quarantine.count() == sum(1 for r in allrows if r[5] == "junk")
     assert late.count() == sum(1 for i, r in enumerate(allrows) if r[5] != "junk" and (i % 30) % 7 == 0)
     assert daily.count() > 0
+
+
+def test_unregistered_loads_wait_for_both_streams(spark, scratch):
+    truck = lambda number, order, hours: (number, order, 10, 1, None, None, 2.0, 1.0, None, T0 + dt.timedelta(hours=hours))
+    receival = lambda order, hours: (1, order, 10, 1, None, None, "Completed", 1.0, 3, T0 + dt.timedelta(hours=hours))
+    beat = 24 * 365 * 50
+    trucks = [[truck(1, 1, 0), truck(2, 2, 1), truck(2, 2, 1), truck(3, None, 1)], [truck(4, 4, 100), truck(5, 5, 101)], [truck(6, 6, 300)],
+              [truck(HEARTBEAT, HEARTBEAT, beat)]]
+    registered = [[receival(4, 51)], [receival(4, 52), receival(5, 150)], [receival(1, 400), receival(6, 348)], [receival(HEARTBEAT, beat)]]
+    expected = {(1, T0 + dt.timedelta(hours=48)), (2, T0 + dt.timedelta(hours=49)), (5, T0 + dt.timedelta(hours=149))}      # 4 and 6 are registered 48 hours before and after
+
+    def land(name, parts, schema, first, last):
+        for i in range(first, last):
+            spark.createDataFrame(parts[i], schema).coalesce(1).write.parquet(f"{scratch}/{name}/part={i}")
+
+    for case, (stop, files) in {"stopped": (2, (1, 1)), "ahead": (0, (4, 1)), "behind": (0, (1, 4))}.items():
+        sources = [f"{scratch}/{case}-{name}/part=*" for name in ("trucks", "receivals")]
+        for low, high in ((0, stop), (stop, 4)) if stop else ((0, 4),):
+            land(f"{case}-trucks", trucks, schemas.TRANSPORTATION, low, high)
+            land(f"{case}-receivals", registered, schemas.RECEIVALS, low, high)
+            reports = run_unregistered_loads(spark, *sources, f"{scratch}/{case}", files)
+        assert sorted((row["transport_id"], row["deadline"]) for row in reports.collect()) == sorted(expected)
