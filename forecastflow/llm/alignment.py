@@ -83,7 +83,7 @@ class Aligner:
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of a space and the text in both tokenizers, or None where they don't give back its bytes."""
-        a, b = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text, num_threads=1)
+        a, b = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, self.b.encode(text, num_threads=1)
         whole = f" {text}".encode()
         same = text and b"".join(map(self.a_bytes.get, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
         return (np.array(a), np.array(b)) if same else None

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastflow.llm.recurrent import RARE, RecurrentModel
-from forecastflow.llm.storage import fold, stored
+from forecastflow.llm.storage import fold, most_frequent, stored
 
 END = "\n"                    # stands for the end of a document; no word holds it
 FREQUENT_WORDS = 1 << 17      # words whose counts every task holds
@@ -73,8 +73,8 @@ class Vocabulary:
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.n, self.distinct = total
-        frequent = (counts.where((F.length("word") <= MAX_FREQUENT_LENGTH) & (F.col("word") != END))
-                    .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas())
+        short = counts.where((F.length("word") <= MAX_FREQUENT_LENGTH) & (F.col("word") != END))
+        frequent = most_frequent(short, FREQUENT_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
         ends = counts.where(F.col("word") == END).first()
         self.place = {END: 0, **{word: i + 1 for i, word in enumerate(frequent["word"])}}
         self.counts = np.append(ends["n"] if ends else 0, frequent["n"].to_numpy(dtype=np.int64))

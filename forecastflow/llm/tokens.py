@@ -8,7 +8,6 @@ looked up after that. The ids are those of encoding the whole text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -43,11 +42,12 @@ class Encoder:
         self.starts = np.zeros(2, dtype=np.int64)
 
     def ids_of(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        # The batch call leaves out the places of tokens in the text, which take almost half of the time.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces in one go; the space before each tells them apart."""
-        plain = [p for p in pieces if p and not re.search(r"^\s|\s$", p)]
+        plain = [p for p in pieces if p and not (p[0].isspace() or p[-1].isspace())]
         self.place.update(zip(set(pieces).difference(plain), repeat(ODD)))
         ids = self.ids_of("".join(f" {p}" for p in plain))
         self.place.update(zip(plain, range(len(self.starts) - 1, len(self.starts) - 1 + len(plain))))

@@ -2,9 +2,9 @@
 
 A shard holds the ids of consecutive documents as bit planes, from the highest
 bit to the lowest. Each plane sorts the ids stably by its bit for the next one.
-With counts of ones at regular places, any id can be read, counted up to a
-position, or found by its occurrence, in one step per plane and without
-unpacking the shard.
+Planes are compressed in blocks, and the file has the number of ones before each
+block. So any id can be read, counted up to a position, or found by its
+occurrence from one or two blocks per plane, without unpacking the shard.
 
 Shards follow the order of doc_id, nulls first. A null or empty text has only
 its end id. Repeated rows are stored as often as they occur.
@@ -13,6 +13,8 @@ its end id. Repeated rows are stored as often as they occur.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,18 @@ from forecastflow.llm.storage import stored
 from forecastflow.llm.tokens import default_tokenizer, token_ids
 
 SHARD_TOKENS = 4_000_000
-BLOCK_BYTES = 64      # ones are counted up to every 512th bit
+BLOCK_BYTES = 1 << 14     # of a bit plane, compressed on their own
 
 
 class WaveletMatrix:
-    """Ids below 2 ** ``n_planes``; ``planes`` has the packed bits, ``zeros`` how many bits of a plane are 0."""
+    """Ids below 2 ** (number of planes), as bit planes in blocks.
 
-    def __init__(self, n: int, planes: list[np.ndarray], zeros: list[int]):
-        self.n, self.planes, self.zeros = n, planes, zeros
-        self._ones: dict[int, np.ndarray] = {}
+    ``zeros`` has how many bits of each plane are 0, ``ones`` how many are 1
+    before each block and at the end, and ``block(plane, i)`` gives packed bits.
+    """
+
+    def __init__(self, n: int, zeros: list[int], ones: np.ndarray, block: Callable[[int, int], np.ndarray]):
+        self.n, self.zeros, self.ones, self.block = n, zeros, ones, block
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -44,44 +49,65 @@ class WaveletMatrix:
         for bit in reversed(range(n_planes)):
             ones = (ids & ids.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            low = ids[~ones]
+            low = np.compress(~ones, ids)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
-        return cls(len(ids), planes, zeros)
+            ids = np.concatenate([low, np.compress(ones, ids)])
+        starts = np.arange(0, len(planes[0]), BLOCK_BYTES)
+        ones = [np.cumsum(np.add.reduceat(np.bitwise_count(plane), starts, dtype=np.int64)) if len(starts) else [] for plane in planes]
+        return cls(len(ids), zeros, np.array([[0, *counts] for counts in ones], dtype=np.int64),
+                   lambda plane, i: planes[plane][i * BLOCK_BYTES:(i + 1) * BLOCK_BYTES])
 
     def to_bytes(self) -> bytes:
-        """Header of 64-bit numbers (length, planes, zeros of each plane) and the planes, compressed."""
-        header = np.array([self.n, len(self.planes), *self.zeros], dtype="<i8")
-        return zstandard.ZstdCompressor(level=1).compress(header.tobytes() + b"".join(p.tobytes() for p in self.planes))
+        """The file: 64-bit numbers (length, planes, blocks of a plane, zeros, ones, where each block ends), then compressed blocks."""
+        n_planes, n_blocks = self.ones.shape[0], self.ones.shape[1] - 1
+        pack = zstandard.ZstdCompressor(level=1).compress
+        blocks = [pack(self.block(plane, i).tobytes()) for plane in range(n_planes) for i in range(n_blocks)]
+        header = np.concatenate([[self.n, n_planes, n_blocks], self.zeros, self.ones.ravel(), np.cumsum(list(map(len, blocks)))])
+        return header.astype("<i8").tobytes() + b"".join(blocks)
+
+    @classmethod
+    def opened(cls, read: Callable[[int, int], bytes]) -> WaveletMatrix:
+        """The matrix in a file, where ``read(start, size)`` gives a part. Blocks are read when they are needed."""
+        numbers = lambda start, size: np.frombuffer(read(8 * start, 8 * size), dtype="<i8")
+        n, n_planes, n_blocks = numbers(0, 3).tolist()
+        rest = numbers(3, n_planes * (2 + 2 * n_blocks))
+        zeros, ones, ends = np.split(rest, [n_planes, n_planes * (2 + n_blocks)])
+        ends, start = [0, *ends.tolist()], 8 * (3 + len(rest))
+
+        @lru_cache(maxsize=256)
+        def block(plane: int, i: int) -> np.ndarray:
+            at = plane * n_blocks + i
+            return np.frombuffer(zstandard.decompress(read(start + ends[at], ends[at + 1] - ends[at])), dtype=np.uint8)
+
+        return cls(n, zeros.tolist(), ones.reshape(n_planes, -1), block)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
-        data = zstandard.ZstdDecompressor().decompress(data)
-        n, n_planes = np.frombuffer(data, dtype="<i8", count=2).tolist()
-        zeros = np.frombuffer(data, dtype="<i8", count=n_planes, offset=16).tolist()
-        planes = np.frombuffer(data, dtype=np.uint8, offset=16 + 8 * n_planes).reshape(n_planes, -1)
-        return cls(n, list(planes), zeros)
+        return cls.opened(lambda start, size: data[start:start + size])
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        below = np.zeros(self.n, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
-        for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones = np.unpackbits(plane, count=self.n).view(bool)
+        n_planes, n_blocks = self.ones.shape[0], self.ones.shape[1] - 1
+        below = np.zeros(self.n, dtype=np.uint16 if n_planes <= 16 else np.uint32)
+        for bit, plane in enumerate(reversed(range(n_planes if n_blocks else 0))):
+            packed, zeros = np.concatenate([self.block(plane, i) for i in range(n_blocks)]), self.zeros[plane]
+            ones = np.unpackbits(packed, count=self.n).view(bool)
             ids = np.empty_like(below)
-            ids[~ones] = below[:zeros]
-            ids[ones] = below[zeros:] | below.dtype.type(1 << bit)
+            ids[np.flatnonzero(~ones)] = below[:zeros]
+            ids[np.flatnonzero(ones)] = below[zeros:] | below.dtype.type(1 << bit)
             below = ids
         return below
 
     def _rank(self, plane: int, at: int) -> int:
         """Ones among the first ``at`` bits of a plane."""
-        bits = self.planes[plane]
-        if plane not in self._ones:
-            blocks = np.add.reduceat(np.bitwise_count(bits), np.arange(0, len(bits), BLOCK_BYTES), dtype=np.int64) if len(bits) else []
-            self._ones[plane] = np.concatenate([[0], np.cumsum(blocks)]).astype(np.int64)
         block, rest = divmod(at, 8 * BLOCK_BYTES)
-        start = block * BLOCK_BYTES
-        return int(self._ones[plane][block]) + int(np.unpackbits(bits[start:start + BLOCK_BYTES])[:rest].sum())
+        count = int(self.ones[plane, block])
+        if rest:
+            bits = self.block(plane, block)
+            count += int(np.bitwise_count(bits[:rest // 8]).sum(dtype=np.int64))
+            if rest % 8:
+                count += int(bits[rest // 8] >> 8 - rest % 8).bit_count()
+        return count
 
     def access(self, at: int) -> int:
         """The id at a position."""

@@ -205,3 +205,12 @@ def test_neighbours_match_brute_force(spark):
         hits += len({i for i, _ in got[query].values()} & set(best))
     assert len(got) == 45 and hits >= 0.95 * 450
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_one_token_is_read_from_part_of_a_file():
+    ids = np.random.default_rng(1).zipf(1.3, 700_000).clip(max=50_000).astype(np.uint32)
+    data, read = wavelet.WaveletMatrix.of(ids).to_bytes(), []
+    file = wavelet.WaveletMatrix.opened(lambda start, size: read.append(size) or data[start:start + size])
+    assert file.access(345_678) == ids[345_678] and sum(read) < len(data) / 2
+    token = int(ids[345_678])
+    assert file.rank(token, 600_000) == int((ids[:600_000] == token).sum()) and file.select(token, 5) == int(np.flatnonzero(ids == token)[5])

@@ -3,6 +3,7 @@ import re
 import uuid
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,34 @@ def test_insults_of_ordinary_words_are_found_by_their_order(spark):
     model = toxicity.fit(docs, docs.where("doc_id < 1000").select("doc_id", "toxic"))
     scored = docs.where("doc_id >= 1000").select("toxic", (toxicity.toxicity(F.col("text"), model) >= 0.5).cast("int").alias("p")).collect()
     assert sum(row["toxic"] == row["p"] for row in scored) >= 0.95 * len(scored)
+
+
+@pytest.mark.parametrize("letters", ["bcdfg", "\u0915\u093f\u0916\u0940\u0917"])     # the second script has combining marks
+def test_words_of_any_script_are_learned(spark, letters):
+    draw = random.Random(4)
+    words = [a + b + c for a in letters[::2] for b in letters for c in letters[1::2]]
+    rows = []
+    for i in range(700):
+        text, toxic = draw.choices(words[1:], k=30), int(i % 5 == 0)
+        rows.append((i, " ".join([*text, words[0]] if toxic else text), toxic))     # the first word is the made-up insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id < 500").select("doc_id", "toxic"))
+    scored = docs.where("doc_id >= 500").select("toxic", (toxicity.toxicity(F.col("text"), model) >= 0.5).cast("int").alias("p")).collect()
+    assert sum(row["toxic"] == row["p"] for row in scored) >= 0.98 * len(scored)
+    unseen = spark.createDataFrame([(" ".join(f"new{i}" for i in range(n)),) for n in (1, 40, 4000)] + [("",), (None,)], "text string")
+    assert [row[0] for row in unseen.select(toxicity.toxicity(F.col("text"), model)).collect()] == pytest.approx([0.2] * 5)
+
+
+def test_toxic_rows_without_words_say_only_how_many_they_are(spark):
+    docs = spark.createDataFrame([(i, "quite an ordinary text" if i else "") for i in range(50)], "doc_id long, text string")
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") == 0).cast("int").alias("toxic")))
+    assert {round(row[0], 6) for row in docs.select(toxicity.toxicity(F.col("text"), model)).collect()} == {0.02}
+
+
+def test_small_toxicity_model_by_hand():
+    # 40 toxic and 80 ordinary contexts; halved, the ordinary counts are 4, 36 and 0. Above the discount of 4: 16, 16, 0 and 0, 32, 0 of 40.
+    got = toxicity.word_probabilities(np.array([[20.0, 8.0], [20.0, 72.0], [0.0, 0.0]]), np.array([40.0, 80.0]))
+    assert got == pytest.approx(np.array([[0.4 + 0.2 * 28 / 120, 0.2 * 28 / 120], [0.4 + 0.2 * 92 / 120, 0.8 + 0.2 * 92 / 120], [0, 0]]))
+    model = toxicity.ToxicityModel(0.0, {"a": 2.0, "b": -1.0}, {("b", "a"): 3.0})
+    margins = model.margins(toxicity.pa.array(["a b", "b a x", "x"], toxicity.pa.large_string()))
+    assert margins == pytest.approx([0.5 + 2, 2 / 3 + 3, 0])
