@@ -107,7 +107,9 @@ def numbered_texts(docs: DataFrame, words: pd.DataFrame) -> DataFrame:
             numbers = numbers[np.append(True, (numbers[1:] != MISSING) | (numbers[:-1] != MISSING))]
             yield pa.RecordBatch.from_pydict({"numbers": [numbers.tobytes()]})
 
-    return docs.select("lang", "text").mapInArrow(numbered, "numbers binary")
+    texts = stored(docs.select("lang", "text").mapInArrow(numbered, "numbers binary"), "numbered-texts")
+    place.unpersist()
+    return texts
 
 
 class Trie:
@@ -177,8 +179,8 @@ class Trie:
         return found
 
 
-def longer_phrases(texts: DataFrame, phrases: np.ndarray, n_words: int) -> DataFrame:
-    """(phrase, word, n): counts of phrases one word longer than the frequent ``phrases``, given by phrase and next word."""
+def longer_phrases(texts: DataFrame, phrases: np.ndarray, n_words: int, min_count: int) -> DataFrame:
+    """(phrase, word, n): frequent phrases one word longer than ``phrases``, given by one of these and the next word."""
     length = phrases.shape[1]
     trie = texts.sparkSession.sparkContext.broadcast(Trie(phrases, n_words) if len(phrases) else None)
 
@@ -208,20 +210,23 @@ def longer_phrases(texts: DataFrame, phrases: np.ndarray, n_words: int) -> DataF
         if held:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, summed())), names=["key", "n"])
 
-    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).select(
-        F.shiftright("key", 32).cast("int").alias("phrase"), F.col("key").bitwiseAND(0xFFFFFFFF).cast("int").alias("word"), "n")
+    counts = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    longer = stored(counts.select(F.shiftright("key", 32).cast("int").alias("phrase"),
+                                  F.col("key").bitwiseAND(0xFFFFFFFF).cast("int").alias("word"), "n"), "longer-phrases")
+    trie.unpersist()
+    return longer
 
 
 def frequent_phrases(docs: DataFrame, counts: DataFrame, min_count: int, max_shared: int) -> DataFrame:
     """(lang, words, phrase, n): all phrases of 1 to MAX_WORDS words that occur at least ``min_count`` times, by their words."""
-    spark, frequent = docs.sparkSession, F.col("n") >= min_count
-    words = shared(counts.where(frequent), ["lang", "word"], max_shared)
-    texts = stored(numbered_texts(docs, words), "numbered-texts")
+    spark = docs.sparkSession
+    words = shared(counts.where(F.col("n") >= min_count), ["lang", "word"], max_shared)
+    texts = numbered_texts(docs, words)
     schema = "lang string, phrase string, n long"
     phrases, names = np.arange(len(words))[:, None], words["word"]
     levels = [spark.createDataFrame(words[["lang", "word", "n"]], schema)]
     for _ in range(MAX_WORDS - 1):
-        found = shared(longer_phrases(texts, phrases, len(words)).where(frequent), ["phrase", "word"], max_shared)
+        found = shared(longer_phrases(texts, phrases, len(words), min_count), ["phrase", "word"], max_shared)
         names = (names.to_numpy(dtype=object)[found["phrase"]] + " " + words["word"].to_numpy(dtype=object)[found["word"]]) if len(found) else np.array([], dtype=object)
         phrases = np.column_stack([phrases[found["phrase"]], found["word"]])
         names = pd.Series(names, dtype=object)
