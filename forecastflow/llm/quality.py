@@ -3,13 +3,15 @@
 Every line of a document is judged on its own by three rules:
 
 * punctuation: a long line without any sentence punctuation, or one that is
-  mostly symbols, is not prose;
+  mostly symbols, is not prose; a heading mark or a price is no such line;
 * navigation: a line cut up by menu separators is a site menu or a table row;
-* boilerplate: a short line holding a known notice (cookies, licences, scripts).
+* boilerplate: a short line that consists largely of known notices (cookies,
+  licences, scripts). A sentence that merely holds such words stays.
 
 Failing lines are removed. A document is rejected when too large a share of
 its words went with them, or when it fails the base rules on length and
-repetition. A null or empty text has no lines and no words; it fails.
+repetition. A null or empty text has no lines and no words; it fails. Repeated
+rows are judged alike, each on its own.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ SEPARATOR = re.compile(r"[|»›·•>]")
 # Notices that sites repeat on every page, matched without regard to case.
 NOTICE = re.compile(
     r"\b(?:all rights reserved|cookie policy|uses cookies|accept cookies|privacy policy|terms of (?:use|service)"
-    r"|enable javascript|javascript is (?:disabled|required)|lorem ipsum|licensed under|is licensed"
+    r"|enable javascript|javascript is (?:disabled|required)|lorem ipsum"
+    r"|licensed under (?:\S+ ){0,6}(?:licen[cs]e|cc|mit|gpl|apache)"
     r"|sign in|log in|sign up|click here|read more|share this|subscribe to our|back to top)\b",
     re.IGNORECASE)
 
@@ -42,24 +45,29 @@ class Rules:
     min_words: int = 50                # documents with fewer words fail
     max_repeat_share: float = 0.5      # share of words inside repeated 3-word windows
     unpunctuated_words: int = 25       # a line this long needs sentence punctuation
-    max_symbols_per_word: float = 0.5  # more symbols than this is not prose
+    max_symbols_per_word: float = 0.5  # more symbols than this is not prose ...
+    min_symbols: int = 5               # ... if there are at least so many
     min_separators: int = 3            # menu separators that make a navigation line ...
     separators_per_word: float = 0.2   # ... if there is one for every five words
-    notice_words: int = 30             # notices are short lines
+    notice_words: int = 30             # notices are short lines ...
+    notice_share: float = 0.3          # ... with this share of their words in known phrases
     max_removed_share: float = 0.5     # share of words that may go with removed lines
 
 
 def line_fails(line: str, n_words: int, rules: Rules) -> bool:
     """True if one of the punctuation, navigation and boilerplate rules removes the line."""
     n_symbols = len(SYMBOLS.findall(line))
-    if n_symbols > rules.max_symbols_per_word * n_words:
+    if n_symbols >= rules.min_symbols and n_symbols > rules.max_symbols_per_word * n_words:
         return True
     if n_words >= rules.unpunctuated_words and not SENTENCE_MARK.search(line):
         return True
     n_separators = len(SEPARATOR.findall(line))
     if n_separators >= rules.min_separators and n_separators >= rules.separators_per_word * n_words:
         return True
-    return n_words <= rules.notice_words and NOTICE.search(line) is not None
+    if n_words > rules.notice_words:
+        return False
+    in_notices = sum(len(notice.split()) for notice in NOTICE.findall(line))
+    return in_notices > 0 and in_notices >= rules.notice_share * n_words
 
 
 def repeated_words(words: list[bytes]) -> int:

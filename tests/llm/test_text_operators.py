@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from forecastflow.llm import mixing, quality, secret_scan, toxicity
 
 
+def test_line_rules_keep_prose_and_remove_notices():
+    rules = quality.Rules()
+    prose = ["There was a sign in the window of the old shop.", "You can read more about the river in chapter four.",
+             "The driver is licensed.", "## Introduction", "$5", "He was licensed under an old law."]
+    notices = ["All rights reserved.", "Licensed under CC BY-NC 4.0.", "Sign in | Sign up | Help | About",
+               "This work is licensed under the GNU General Public License, version 3.",
+               "This site uses cookies. Accept cookies to go on.", "*** ### *** ###"]
+    assert [line for line in prose if quality.line_fails(line, len(line.split()), rules)] == []
+    assert [line for line in notices if not quality.line_fails(line, len(line.split()), rules)] == []
+
+
 def test_quality_measures_and_line_rules(spark, odd_docs, no_docs):
     prose = "The mill took ten loads of scrap on Monday, and the scale was checked twice. " * 4
     lines = [prose, prose, "Home | Products | News | Contact | About", "All rights reserved.", "a b c d a b c"]
