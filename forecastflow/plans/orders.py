@@ -179,10 +179,14 @@ def supplier_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
 FIRST_MONTH, LAST_MONTH = "2010-01-01", "2015-01-01"
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def first_known(instant: Column, first: str = FIRST_MONTH) -> Column:
     """The first month start (UTC) after an instant, but none before ``first``."""
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))
-    return F.greatest(F.add_months(F.trunc(day, "month"), 1), F.lit(first).cast("date"))
+    return F.greatest(F.add_months(F.trunc(utc_day(instant), "month"), 1), F.lit(first).cast("date"))
 
 
 def receipt_changes(receivals: DataFrame, first: str = FIRST_MONTH) -> DataFrame:
