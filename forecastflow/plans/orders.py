@@ -125,12 +125,14 @@ def po_delivery_dates(spark: SparkSession, root: str) -> DataFrame:
     return d.select(*LINE_KEY, "modified_date_time", "delivery_date", "delivery_at", "valid")
 
 
+def line_weights(latest: DataFrame, keys: list[str] = LINE_KEY) -> DataFrame:
+    """Receivals (one row each) and kilograms received per order line."""
+    return latest.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_receivals"), weight_sum(F.col("net_weight")).alias("received_kg"))
+
+
 def line_receipts(receivals: DataFrame) -> DataFrame:
     """Per order line: receivals (latest version per receival key) and kilograms received."""
-    latest = latest_receivals(receivals)
-    return latest.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("n_receivals"),
-        weight_sum(F.col("net_weight")).alias("received_kg"))
+    return line_weights(latest_receivals(receivals))
 
 
 def po_fill_rate(spark: SparkSession, root: str) -> DataFrame:
