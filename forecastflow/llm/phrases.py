@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from forecastflow.llm.storage import stored
 
 MAX_WORDS = 4               # words of the longest phrases
-SLICE_BYTES = 2_000_000     # text handled at a time
+SLICE_BYTES = 500_000       # text handled at a time
 MAX_SHARED = 20_000_000     # frequent words or phrases that every task may hold
 HELD_COUNTS = 500_000       # counts a task gathers before it adds them up
 DIGIT_BITS = 4              # of the digits that spell words in a trie
