@@ -150,6 +150,13 @@ def test_phrases_of_each_language(spark):
         phrases.collocations(docs, 2, 9, max_shared=3)
 
 
+def test_more_phrases_than_tasks_may_hold_words(spark):
+    draw = random.Random(2)
+    rows = [("en", " ".join(draw.choices("abcdef", k=60))) for _ in range(100)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(map(tuple, phrases.collocations(docs, 2, 50, max_shared=6).collect())) == strongest(rows, 2, 50)
+
+
 def test_corpus_operators_take_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs.withColumn("lang", F.col("source")).withColumn("copy", F.lit(1)).withColumn("digest", F.lit("x"))
     remaining = repeated_text.without_repeats(docs).collect()
