@@ -7,15 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastflow.functions.numbers import KIND_MISSING, KIND_NUMBER, prediction_kind, prediction_value, trim_space
+from forecastflow.functions.numbers import KIND_NUMBER, MISSING_TOKENS, prediction_kind, prediction_value, trim_space
 
+_FIELD = r"""(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)"""
+RECORD = rf"^(?![\x00-\x20]+$){_FIELD}(?:,{_FIELD})*+\r?$"      # a line that is a whole record
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 REPORT = "table_name string, column_name string, inferred_type string, n_rows bigint, n_missing bigint"
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV file or folder with every field as text. Quoted fields may hold line breaks and doubled quotes."""
-    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option("escape", '"')
+    """A headed CSV file or folder with every field as text. Quoted fields may hold line breaks and doubled quotes.
+
+    Spark reads a file in one task if records may span lines. So all lines are
+    looked at first: if each is a whole record, large files are split among tasks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    spanning = lines.agg(F.count_if(~F.col("value").rlike(RECORD))).first()[0] > 0
+    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", spanning).option("escape", '"')
             .option("mode", "FAILFAST").csv(path))
 
 
@@ -23,6 +31,14 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _trimmed(texts: DataFrame) -> DataFrame:
+    return texts.select(*[trim_space(_column(name)).alias(name) for name in texts.columns])
+
+
+def _missing(trimmed: Column) -> Column:
+    return trimmed.isNull() | trimmed.isin(*MISSING_TOKENS)
+
+
 def column_facts(texts: DataFrame) -> DataFrame:
     """(column_name, inferred_type, n_rows, n_missing) of every text column, from one aggregate over all values.
 
@@ -31,17 +47,17 @@ def column_facts(texts: DataFrame) -> DataFrame:
     with nothing else is double. The aggregate is a few counts per column, which
     tasks add up, so neither the order nor the spread of the rows matters.
     """
-    facts = []
-    for name in texts.columns:
-        text = trim_space(_column(name))
-        present = prediction_kind(text) != KIND_MISSING
-        fits = [text.rlike(WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), prediction_kind(text) == KIND_NUMBER, F.lower(text).isin("true", "false")]
-        facts.append(F.struct(F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if(present).alias("n_present"),
-                              F.array(*[F.count_if(present & fit) for fit in fits]).alias("fits")))
+    facts, kinds = [], []
+    for i, name in enumerate(texts.columns):
+        text, kind = _column(name), F.col(f"_{i}")
+        kinds.append(F.when(_missing(text), 0).when(text.rlike(WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), 1)
+                     .when(prediction_kind(text) == KIND_NUMBER, 2).when(F.lower(text).isin("true", "false"), 3).otherwise(4).alias(f"_{i}"))
+        facts.append(F.struct(F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if(kind > 0).alias("n_present"),
+                              F.array(F.count_if(kind == 1), F.count_if(kind.isin(1, 2)), F.count_if(kind == 3)).alias("fits")))
     n = F.col("n_present")
     inferred = (F.when(n == 0, "double").when(F.col("fits")[0] == n, "bigint").when(F.col("fits")[1] == n, "double")
                 .when(F.col("fits")[2] == n, "boolean").otherwise("string"))
-    return texts.agg(F.array(*facts).alias("facts")).select(F.inline("facts")).select(
+    return _trimmed(texts).select(*kinds).agg(F.array(*facts).alias("facts")).select(F.inline("facts")).select(
         "column_name", inferred.alias("inferred_type"), "n_rows", (F.col("n_rows") - n).alias("n_missing"))
 
 
@@ -49,10 +65,10 @@ def typed(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The text columns as ``types``; missing fields are null."""
     columns = []
     for name in texts.columns:
-        text = trim_space(_column(name))
+        text = _column(name)
         value = prediction_value(text) if types[name] == "double" else text.cast(types[name])
-        columns.append(F.when(prediction_kind(text) != KIND_MISSING, value).alias(name))
-    return texts.select(*columns)
+        columns.append(F.when(~_missing(text), value).alias(name))
+    return _trimmed(texts).select(*columns)
 
 
 def load_exports(spark: SparkSession, exports: Mapping[str, str], target: str) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from forecastflow.plans import uploads
-from forecastflow.sources.untyped import load_exports
+from forecastflow.sources.untyped import load_exports, read_texts
 
 SOLUTION = [(1, 100.0), (2, 0.0)]
 
@@ -72,3 +72,20 @@ def test_types_come_from_all_values(spark, scratch):
     assert rows(table.select("whole", "number", "flag", "text", "none")) == sorted([
         (1, 1.0, True, "a, b", None), (2, float("inf"), False, 'say "hi"\nand more', None), (None, -1500.0, None, "5", None),
         (-7, None, True, None, None)], key=repr)
+
+
+def test_large_exports_are_split_unless_records_span_lines(spark, scratch):
+    lines = [f'{i},"a ""{i}"", b"' for i in range(2000)]
+    for name, body in {"plain": lines, "spanning": [*lines, '7,"x\n8,y"'], "stray": [*lines, 'a","b\nc",d"']}.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write("\n".join(["number,text", *body]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        plain, spanning = (read_texts(spark, f"{scratch}/{name}.csv") for name in ("plain", "spanning"))
+        assert plain.rdd.getNumPartitions() > 4
+        assert rows(plain) == sorted([(str(i), f'a "{i}", b') for i in range(2000)], key=repr)
+        assert rows(spanning) == sorted([*rows(plain), ("7", "x\n8,y")], key=repr)
+        assert read_texts(spark, f"{scratch}/stray.csv").rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
