@@ -49,10 +49,10 @@ def running_totals_state(stream: DataFrame) -> DataFrame:
         F.max("registered_at").alias("last_registered_at"))
 
 
-def run_running_totals(spark: SparkSession, source: str, base: str) -> DataFrame:
+def run_running_totals(spark: SparkSession, source: str, base: str, files_per_batch: int = 1) -> DataFrame:
     """Maintain per-material running totals from the stream at ``source``; return the table."""
     table = f"{base}/running_totals"
-    _run(running_totals_state(read_receival_stream(spark, source)), f"{base}/_checkpoint/running_totals",
+    _run(running_totals_state(read_receival_stream(spark, source, files_per_batch)), f"{base}/_checkpoint/running_totals",
          _overwrite(table))
     return spark.read.parquet(table)
 
@@ -68,14 +68,15 @@ def classify_arrivals(stream: DataFrame, late_hours: float = LATE_HOURS) -> Data
                                            > late_hours, F.lit(False))))
 
 
-def run_daily_totals(spark: SparkSession, source: str, base: str, late_hours: float = LATE_HOURS) -> DataFrame:
+def run_daily_totals(spark: SparkSession, source: str, base: str, late_hours: float = LATE_HOURS,
+                     files_per_batch: int = 1) -> DataFrame:
     """Daily weight per material from the stream, late rows set aside.
 
     Three queries share the source: the daily aggregate (complete mode), late
     rows appended to ``base``/late and malformed rows appended to
     ``base``/quarantine (file sinks, exactly once through their own logs).
     """
-    classified = classify_arrivals(read_receival_stream(spark, source), late_hours)
+    classified = classify_arrivals(read_receival_stream(spark, source, files_per_batch), late_hours)
     raw_cols = [f.name for f in schemas.RECEIVALS.fields]
     _run(classified.where(F.col("late")).select(*raw_cols, "arrival"),
          f"{base}/_checkpoint/late", f"{base}/late", mode="append")
