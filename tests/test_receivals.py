@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from forecastflow.plans import receivals, transport
+from forecastflow.sources import schemas
 
 KEY = ["purchase_order_id", "purchase_order_item_no", "receival_item_no"]
 
@@ -90,3 +91,12 @@ def test_weighing_reconciliation_counts(spark, odd_dir):
     for x in got:
         key = tuple(x[k] for k in KEY)
         assert x.n_weighings == int(counts.get(key, 0))
+
+
+def test_key_duplicates_send_every_row_once(spark):
+    row = (1, 7, 10, 1, None, None, "Completed")
+    rows = [(*row, weight, 3, None) for weight in (1.0, 1.0, 2.0, None, None, float("nan"))] + [(1, 8, 10, 1, None, None, None, 1.0, 3, None)]
+    got = receivals.key_duplicates(spark.createDataFrame(rows, schemas.RECEIVALS))
+    assert [tuple(row) for row in got.collect()] == [(7, 10, 1, 6, 4, 4, None, None)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
