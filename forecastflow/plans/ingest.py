@@ -8,8 +8,11 @@ of adding a copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from forecastflow.functions.numbers import nan_to_null
@@ -90,6 +93,7 @@ def receivals_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 PLANNED_BATCHES = 1000     # cut points the driver holds at a time
+BATCHES_AT_ONCE = 40       # batches that one job writes and commits
 UNREGISTERED = -(1 << 62)  # the batch of rows without a registration time
 
 
@@ -114,11 +118,11 @@ def registered_between(receivals: DataFrame, start: int, end: int | None) -> Dat
     return rows if end is None else rows.where(F.col("registered_at") < F.timestamp_micros(F.lit(end)))
 
 
-def _committed(spark: SparkSession, path: str) -> DataFrame:
-    """Start of every committed batch; none before the first commit."""
+def _batches(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The ``batch`` column of what ``read`` finds; no rows before anything is written."""
     schema = "batch long"
     try:
-        return spark.read.schema(schema).json(path)
+        return read(spark.read.schema(schema))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -131,37 +135,57 @@ def load_incrementally(spark: SparkSession, receivals: DataFrame, base: str, bat
 
     A batch has its own folder, named by the registration time it starts at.
     It is written with overwrite and then committed by a line added to the
-    progress. A run starts by writing the last committed batch again, so rows
-    that the input has gained since then are taken in, and a batch that was cut
-    short at any moment is either replaced or never read. New rows must not be
-    registered before that batch. ``stop_after`` ends the run after so many
-    batches. Rows without a registration time have a batch of their own, which
-    every run writes first and doesn't count.
+    progress. One job writes up to ``BATCHES_AT_ONCE`` batches that follow each
+    other, so a stop costs no more than those. A run starts by writing the last
+    committed batch again, so rows that the input has gained since then are taken
+    in, and a batch that was cut short at any moment is either replaced or never
+    read. New rows must not be registered before that batch. ``stop_after`` ends
+    the run after so many batches. Rows without a registration time have a batch
+    of their own, which every run writes first and doesn't count.
+
+    The rows still to load are put in order once and kept on the executors' disks,
+    so a batch reads its own part of them and not the whole input.
     """
-    progress = f"{base}/_progress"
-
-    def write_batch(rows: DataFrame, batch: int) -> None:
-        curated, bad = split_receivals(rows)
-        curated.drop("arrival_month").write.mode("overwrite").parquet(f"{base}/table/batch={batch}")
-        bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch}")
-        spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("append").json(progress)
-
-    write_batch(receivals.where(F.col("registered_at").isNull()), UNREGISTERED)
-    start = _committed(spark, progress).where(F.col("batch") != UNREGISTERED).agg(F.max("batch")).first()[0]
+    progress, table, quarantine = f"{base}/_progress", f"{base}/table", f"{base}/quarantine"
+
+    def write_batches(rows: DataFrame, starts: list[int]) -> None:
+        micros = F.unix_micros("registered_at")
+        batch = F.coalesce(*[F.when(micros >= start, F.lit(start)) for start in reversed(starts)], F.lit(starts[0]))
+        curated, bad = split_receivals(rows.withColumn("batch", batch))
+        for part, path in ((curated.drop("arrival_month"), table), (bad, quarantine)):
+            (part.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(path))
+        spark.createDataFrame([(start,) for start in starts], "batch long").coalesce(1).write.mode("append").json(progress)
+
+    def empty_batches(first: int) -> None:
+        """Empties what earlier runs left from ``first`` on; batches that end elsewhere now may have no rows to replace it with."""
+        for rows, path in zip(split_receivals(receivals.limit(0)), (table, quarantine)):
+            left = _batches(spark, lambda reader: reader.parquet(path)).where(F.col("batch") >= first).distinct()
+            for row in left.collect():
+                rows.drop("arrival_month").write.mode("overwrite").parquet(f"{path}/batch={row['batch']}")
+
+    write_batches(receivals.where(F.col("registered_at").isNull()), [UNREGISTERED])
+    committed = _batches(spark, lambda reader: reader.json(progress))
+    start = committed.where(F.col("batch") != UNREGISTERED).agg(F.max("batch")).first()[0]
     if start is None:
         start = receivals.agg(F.min(F.unix_micros("registered_at"))).first()[0] or 0
+    empty_batches(start)
+    ordered = registered_between(receivals, start, None).repartitionByRange("registered_at").persist(StorageLevel.DISK_ONLY)
     ran = 0
     while start is not None and (stop_after is None or ran < stop_after):
-        rest = registered_between(receivals, start, None)
+        rest = registered_between(ordered, start, None)
         whole = rest.count() <= PLANNED_BATCHES * batch_rows
         ends = [end for end in batch_bounds(rest, batch_rows) if end > start]
-        for end in [*ends, None] if whole or not ends else ends:
-            write_batch(registered_between(receivals, start, end), start)
-            start, ran = end, ran + 1
-            if ran == stop_after:
-                break
-    table = spark.read.parquet(f"{base}/table").withColumn("batch", F.col("batch").cast("long"))
-    return table.join(_committed(spark, progress).distinct(), "batch", "left_semi").select(*CURATED_COLUMNS)
+        ends = [*ends, None] if whole or not ends else ends
+        if stop_after is not None:
+            ends = ends[:stop_after - ran]
+        for i in range(0, len(ends), BATCHES_AT_ONCE):
+            some = ends[i:i + BATCHES_AT_ONCE]
+            write_batches(registered_between(ordered, start, some[-1]), [start, *some[:-1]])
+            start, ran = some[-1], ran + len(some)
+    ordered.unpersist()
+    loaded = spark.read.parquet(table).withColumn("batch", F.col("batch").cast("long"))
+    return loaded.join(_batches(spark, lambda reader: reader.json(progress)).distinct(), "batch", "left_semi").select(*CURATED_COLUMNS)
 
 
 def receivals_incremental_load(spark: SparkSession, root: str) -> DataFrame:

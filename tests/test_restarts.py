@@ -51,6 +51,26 @@ def test_load_plans_few_batches_at_a_time(spark, scratch, monkeypatch):
     assert max(sizes) <= 40
 
 
+def test_batches_are_written_and_committed_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCHES_AT_ONCE", 3)
+    root, base = write_tables(spark, f"{scratch}/data", {"receivals": receivals(150)}), f"{scratch}/load"
+    got = ingest.load_incrementally(spark, read_table(spark, root, "receivals"), base, batch_rows=20)
+    assert items(got) == list(range(150))
+    lines = spark.read.json(f"{base}/_progress").where(F.col("batch") != ingest.UNREGISTERED)
+    batches = lines.count()
+    assert batches > 4 and lines.select(F.input_file_name()).distinct().count() == -(-batches // 3)
+
+
+def test_load_quarantines_a_row_once_when_batches_change(spark, scratch):
+    rows = receivals(60)
+    rows[50] = (*rows[50][:5], "no time", *rows[50][6:])     # malformed for the test
+    base = f"{scratch}/load"
+    for name, size in (("first", 60), ("second", 10)):
+        root = write_tables(spark, f"{scratch}/{name}", {"receivals": rows})
+        ingest.load_incrementally(spark, read_table(spark, root, "receivals"), base, batch_rows=size)
+    assert items(spark.read.parquet(f"{base}/quarantine")) == [50]
+
+
 def test_batch_limits_reach_the_scan(spark, scratch):
     root = write_tables(spark, f"{scratch}/data", {"receivals": receivals(30)})
     rows = ingest.registered_between(read_table(spark, root, "receivals"), 1_388_577_600_000_000, 1_388_577_700_000_000)
