@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +29,17 @@ FIRST_SEASON, LAST_SEASON = 2011, 2015
 def known_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], recorded_at: str) -> DataFrame:
     """The latest version of each key for every ``season``, among rows recorded before it.
 
-    Rows are first reduced to one per key and year of recording, and only those
-    are passed on to the later seasons that know them too.
+    Rows are shuffled once: a key keeps its latest version of every year of
+    recording, and a season knows the greatest of those from the years before it.
     """
     first = F.greatest(F.year(utc_day(F.col(recorded_at))) + 1, F.lit(FIRST_SEASON))
-    dated = rows.withColumn("season", first).where(F.col("season") <= LAST_SEASON)
-    versions = latest_per_key(dated, [*keys, "season"], order)
-    later = versions.withColumn("season", F.explode(F.sequence(F.col("season"), F.lit(LAST_SEASON))))
-    return latest_per_key(later, [*keys, "season"], order)
+    version = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
+    seasons = range(FIRST_SEASON, LAST_SEASON + 1)
+    by_year = rows.withColumn("season", first).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("season") == season, version)).alias(f"_{season}") for season in seasons])
+    latest = [F.greatest(F.lit(None), *[F.col(f"_{year}") for year in range(FIRST_SEASON, season + 1)]) for season in seasons]
+    known = F.array(*[F.struct(F.lit(season).alias("season"), row.alias("row")) for season, row in zip(seasons, latest)])
+    return by_year.select(*keys, F.inline(known)).where(F.col("row").isNotNull()).select("season", *keys, "row.*")
 
 
 def known_receivals(receivals: DataFrame) -> DataFrame:
@@ -89,9 +93,9 @@ def promised_weights(purchase_orders: DataFrame, known: DataFrame) -> DataFrame:
         F.sum(F.col("outstanding") * F.col("share")).alias("total_weight"))
 
 
-def order_forecasts(mapping: DataFrame, purchase_orders: DataFrame, receivals: DataFrame) -> DataFrame:
+def order_forecasts(mapping: DataFrame, purchase_orders: DataFrame, known: DataFrame) -> DataFrame:
     """(season, ID, rm_id, predicted_weight): what open orders promised for each target window."""
-    promised = promised_weights(purchase_orders, known_receivals(receivals))
+    promised = promised_weights(purchase_orders, known)
     return totals_by_season(promised, season_windows(mapping)).withColumnRenamed("weight", "predicted_weight")
 
 
@@ -102,19 +106,25 @@ def _inputs(spark: SparkSession, root: str) -> list[DataFrame]:
 def order_book_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Every season forecast from the orders open when it began; the last one is written as a submission."""
     work_dir(spark)
-    forecast = order_forecasts(*_inputs(spark, root)).checkpoint()
+    mapping, purchase_orders, receivals = _inputs(spark, root)
+    known = known_receivals(receivals).persist(StorageLevel.DISK_ONLY)
+    forecast = order_forecasts(mapping, purchase_orders, known).checkpoint()
+    known.unpersist()
     write_csv(forecast.where(F.col("season") == LAST_SEASON).select("ID", "predicted_weight"),
               f"{job_path(spark, 'order_book_forecast', root)}/submission", single_file=True, mode="overwrite")
     return forecast
 
 
 def season_table(mapping: DataFrame, purchase_orders: DataFrame, receivals: DataFrame) -> DataFrame:
-    """Per season and target: features known when the season began, and the weight that then arrived."""
+    """Per season and target: features known when the season began, and the weight that then arrived.
+
+    What each season knows is worked out once and kept on the executors' disks until the table is made.
+    """
     def by_day(rows: DataFrame, *keys: str) -> DataFrame:
         sound = rows.where(F.col("rm_id").isNotNull() & F.col("day").isNotNull() & finite(F.col("net_weight")))
         return sound.groupBy(*keys, "rm_id", "day").agg(F.sum("net_weight").alias("total_weight"))
 
-    known = known_receivals(receivals)
+    known = known_receivals(receivals).persist(StorageLevel.DISK_ONLY)
     days_before = F.datediff(F.make_date("season", F.lit(1), F.lit(1)), "day")
     weight = F.col("net_weight")
     recent = known.where(F.col("rm_id").isNotNull()).groupBy("season", "rm_id").agg(
@@ -122,18 +132,20 @@ def season_table(mapping: DataFrame, purchase_orders: DataFrame, receivals: Data
         F.min(F.when(days_before > 0, days_before)).alias("idle_days"))
     before = totals_by_season(by_day(known, "season"), season_windows(mapping, 1)).select(
         "season", "ID", F.col("weight").alias("last_season_weight"))
-    ordered = order_forecasts(mapping, purchase_orders, receivals).select(
+    ordered = order_forecasts(mapping, purchase_orders, known).select(
         "season", "ID", F.col("predicted_weight").alias("ordered_weight"))
     latest = latest_receivals(receivals).withColumn("day", F.to_date("date_arrival"))
     windows = season_windows(mapping)
     arrived = window_totals(by_day(latest), windows, ["season", "ID"]).select(
         "season", "ID", F.when(F.col("season") < LAST_SEASON, F.greatest("weight", F.lit(0.0))).alias("target_weight"))
     days = F.datediff("window_end", "window_start") + 1
-    return (windows.select("season", "ID", "rm_id", days.alias("window_days"))
+    table = (windows.select("season", "ID", "rm_id", days.alias("window_days"))
             .join(before, ["season", "ID"]).join(ordered, ["season", "ID"]).join(arrived, ["season", "ID"])
             .join(recent, ["season", "rm_id"], "left")
             .select("season", "ID", "rm_id", "window_days", "last_season_weight",
-                    F.coalesce("last_365_weight", F.lit(0.0)).alias("last_365_weight"), "idle_days", "ordered_weight", "target_weight"))
+                    F.coalesce("last_365_weight", F.lit(0.0)).alias("last_365_weight"), "idle_days", "ordered_weight", "target_weight")).checkpoint()
+    known.unpersist()
+    return table
 
 
 def season_features(spark: SparkSession, root: str) -> DataFrame:
