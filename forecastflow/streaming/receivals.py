@@ -1,12 +1,11 @@
 """Structured Streaming jobs over receival exports landing as files.
 
-Both jobs keep their aggregate in Spark's state store and write the whole
-result table on every micro-batch (complete mode through ``foreachBatch``
-with overwrite), so re-running a batch after a failure rewrites the same
-table. The checkpoint folder records offsets and state: a restarted query
-continues after the last committed batch, without loss or double counting.
-State holds one row per material (running totals) or per material and day
-(daily totals); its size follows the calendar, not the data volume.
+The running totals are kept in Spark's state store, one row per material, and
+written as a whole on every micro-batch (complete mode through ``foreachBatch``
+with overwrite). The daily totals are written per micro-batch and added up when
+read. Either way, re-running a batch after a failure rewrites the same files.
+The checkpoint folder records offsets and state: a restarted query continues
+after the last committed batch, without loss or double counting.
 """
 
 from __future__ import annotations
@@ -72,19 +71,23 @@ def run_daily_totals(spark: SparkSession, source: str, base: str, late_hours: fl
                      files_per_batch: int = 1) -> DataFrame:
     """Daily weight per material from the stream, late rows set aside.
 
-    Three queries share the source: the daily aggregate (complete mode), late
-    rows appended to ``base``/late and malformed rows appended to
-    ``base``/quarantine (file sinks, exactly once through their own logs).
+    Every batch is read and parsed once. It adds a folder of its own to
+    ``base``/late, ``base``/quarantine and ``base``/daily, which holds the
+    batch's totals; those of all batches add up to the result. A batch that is
+    run again after a stop replaces its folders, so nothing is lost or counted twice.
     """
-    classified = classify_arrivals(read_receival_stream(spark, source, files_per_batch), late_hours)
     raw_cols = [f.name for f in schemas.RECEIVALS.fields]
-    _run(classified.where(F.col("late")).select(*raw_cols, "arrival"),
-         f"{base}/_checkpoint/late", f"{base}/late", mode="append")
-    _run(classified.where(F.col("malformed")).select(*raw_cols),
-         f"{base}/_checkpoint/quarantine", f"{base}/quarantine", mode="append")
-    counted = classified.where(F.col("rm_id").isNotNull() & F.col("arrival").isNotNull() & ~F.col("late"))
-    daily = counted.groupBy("rm_id", F.to_date("arrival").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight"))
-    table = f"{base}/daily_totals"
-    _run(daily, f"{base}/_checkpoint/daily_totals", _overwrite(table))
-    return spark.read.parquet(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = classify_arrivals(batch, late_hours).persist()
+        counted = rows.where(F.col("rm_id").isNotNull() & F.col("arrival").isNotNull() & ~F.col("late"))
+        daily = counted.groupBy("rm_id", F.to_date("arrival").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_rows"), weight_sum(F.col("net_weight")).alias("total_weight"))
+        late, malformed = rows.where(F.col("late")).select(*raw_cols, "arrival"), rows.where(F.col("malformed")).select(*raw_cols)
+        for name, part in {"late": late, "quarantine": malformed, "daily": daily}.items():
+            part.write.mode("overwrite").parquet(f"{base}/{name}/batch={batch_id}")
+        rows.unpersist()
+
+    _run(read_receival_stream(spark, source, files_per_batch), f"{base}/_checkpoint/daily", write, mode="append")
+    return spark.read.parquet(f"{base}/daily").groupBy("rm_id", "day").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total_weight").alias("total_weight"))

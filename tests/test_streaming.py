@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from forecastflow.sources import schemas
 from forecastflow.streaming.receivals import run_daily_totals, run_running_totals
@@ -43,6 +44,20 @@ def test_streams_restart_and_match_batch(spark, scratch):
     assert daily.count() > 0
 
 
+def test_daily_totals_read_the_stream_once_and_add_up_over_restarts(spark, scratch):
+    parts, days = [_rows(0, 30), _rows(10, 30)], {}
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schemas.RECEIVALS).coalesce(1).write.parquet(f"{scratch}/landing/part={i}")
+        daily = run_daily_totals(spark, f"{scratch}/landing/part=*", f"{scratch}/daily")
+        for n, row in enumerate(part):
+            if row[0] and row[5] != "junk" and n % 7:
+                key = row[0], dt.date.fromisoformat(row[5][:10])
+                count, weight = days.get(key, (0, 0.0))
+                days[key] = count + 1, weight + (row[7] if row[7] == row[7] else 0.0)
+    assert {(row["rm_id"], row["day"]): (row["n_rows"], row["total_weight"]) for row in daily.collect()} == days
+    assert len(os.listdir(f"{scratch}/daily/_checkpoint")) == 1
+
+
 def test_unregistered_loads_wait_for_both_streams(spark, scratch):
     truck = lambda number, order, hours: (number, order, 10, 1, None, None, 2.0, 1.0, None, T0 + dt.timedelta(hours=hours))
     receival = lambda order, hours: (1, order, 10, 1, None, None, "Completed", 1.0, 3, T0 + dt.timedelta(hours=hours))
