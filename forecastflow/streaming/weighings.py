@@ -1,18 +1,19 @@
 """Trucks weighed at the gate whose receival isn't registered in time, from two streams.
 
-Weighings and registrations are joined on their key and on event time. A
-weighing waits in the join's state until the watermark, which is that of the
-stream lagging behind, has passed its deadline. Only then is it reported, so the
-result doesn't depend on which stream runs ahead, and the state holds no more
-than the rows of the last days.
+Both streams are read by one query. A weighing waits until the stream lagging
+behind has passed its deadline. Only then is it looked up among the receivals and
+reported if it has none, so the result doesn't depend on which stream runs ahead.
+From one batch to the next go only the weighings still waiting and the receivals
+that can belong to a later one. They are kept as files and joined like any
+table, so large batches need no more memory than small ones.
 
-An export that has ended moves no watermark. Its last file is a heartbeat:
+An export that has ended moves no deadline. Its last file is a heartbeat:
 one row with the order number ``HEARTBEAT`` and a time beyond all deadlines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastflow.plans.receivals import RECEIVAL_KEY
@@ -27,32 +28,48 @@ REPORTED = schemas.columns("transport_id BIGINT, purchase_order_id BIGINT, purch
 
 def unregistered(weighings: DataFrame, receivals: DataFrame, within: str = WITHIN) -> DataFrame:
     """Weighings without a receival of the same key registered ``within`` that time before or after them."""
-    trucks = (weighings.select("transport_id", *RECEIVAL_KEY, "weighed_at").withWatermark("weighed_at", OUT_OF_ORDER)
-              .dropDuplicatesWithinWatermark(["transport_id"]))
-    registered = receivals.select(*[F.col(name).alias(f"registered_{name}") for name in RECEIVAL_KEY], "registered_at").withWatermark(
-        "registered_at", OUT_OF_ORDER)
+    registered = receivals.select(*[F.col(name).alias(f"registered_{name}") for name in RECEIVAL_KEY], F.col("registered_at").alias("registered"))
     same = [F.col(name) == F.col(f"registered_{name}") for name in RECEIVAL_KEY]
     limit = F.expr(f"interval {within}")
-    joined = trucks.join(registered, [*same, F.col("registered_at") >= F.col("weighed_at") - limit,
-                                      F.col("registered_at") <= F.col("weighed_at") + limit], "left")
-    keyed = [F.col(name).isNotNull() for name in RECEIVAL_KEY]
-    return joined.where(F.col("registered_at").isNull() & (F.col("purchase_order_id") != HEARTBEAT) & keyed[1] & keyed[2]).select(
-        "transport_id", *RECEIVAL_KEY, "weighed_at", (F.col("weighed_at") + limit).alias("deadline"))
+    missing = weighings.dropna(subset=RECEIVAL_KEY).where(F.col("purchase_order_id") != HEARTBEAT).join(
+        registered, [*same, F.col("registered") >= F.col("weighed_at") - limit, F.col("registered") <= F.col("weighed_at") + limit], "left_anti")
+    return missing.dropDuplicates(["transport_id"]).select("transport_id", *RECEIVAL_KEY, "weighed_at", (F.col("weighed_at") + limit).alias("deadline"))
+
+
+def reached(rows: DataFrame) -> Column:
+    """The time up to which both streams have arrived; the year 1 as long as one of them has no rows."""
+    weighed, registered = F.max("weighed_at"), F.max("registered_at")
+    both = F.when(weighed.isNotNull() & registered.isNotNull(), F.least(weighed, registered) - F.expr(f"interval {OUT_OF_ORDER}"))
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.coalesce(both, F.lit("0001-01-01").cast("timestamp")))).first()[0]))
 
 
 def run_unregistered_loads(spark: SparkSession, weighings: str, receivals: str, base: str,
                            files_per_batch: tuple[int, int] = (1, 1)) -> DataFrame:
     """Process what has arrived in two folders of Parquet files and return all reports so far.
 
-    Reports are appended to ``base``/reports. Spark's file log and the
-    checkpoint keep them exact: a restarted run neither loses nor repeats any.
+    Every batch adds a folder to ``base``/reports and one to ``base``/waiting,
+    which holds the rows that the next batch needs. A batch that is run again
+    after a stop replaces its folders, so no report is lost or repeated.
     """
-    streams = [spark.readStream.schema(schema).option("maxFilesPerTrigger", n).parquet(source) for schema, source, n in zip(
+    trucks, registered = [spark.readStream.schema(schema).option("maxFilesPerTrigger", n).parquet(source) for schema, source, n in zip(
         (schemas.TRANSPORTATION, schemas.RECEIVALS), (weighings, receivals), files_per_batch)]
-    query = (unregistered(*streams).writeStream.outputMode("append").option("checkpointLocation", f"{base}/_checkpoint")
-             .trigger(availableNow=True).format("parquet").start(f"{base}/reports"))
+    arriving = trucks.select("transport_id", *RECEIVAL_KEY, "weighed_at").unionByName(
+        registered.select(*RECEIVAL_KEY, "registered_at"), allowMissingColumns=True)
+    limit = F.expr(f"interval {WITHIN}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        waiting = batch.sparkSession.read.schema(batch.schema).parquet(f"{base}/waiting/batch={batch_id - 1}") if batch_id else batch.limit(0)
+        rows = waiting.unionByName(batch)
+        before, now = reached(waiting), reached(rows)
+        deadline = F.col("weighed_at") + limit
+        due = rows.where((deadline >= before) & (deadline < now))
+        unregistered(due, rows.where(F.col("registered_at").isNotNull())).write.mode("overwrite").parquet(f"{base}/reports/batch={batch_id}")
+        rows.where((deadline >= now) | (F.col("registered_at") + limit + limit >= now)).write.mode("overwrite").parquet(
+            f"{base}/waiting/batch={batch_id}")
+
+    query = (arriving.writeStream.option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).foreachBatch(write).start())
     query.awaitTermination()
-    return spark.read.schema(REPORTED).parquet(f"{base}/reports")
+    return spark.read.parquet(f"{base}/reports").select(*REPORTED.names)
 
 
 # Reference SQL (DuckDB, tables as views): the reports once both streams have ended.

@@ -78,3 +78,18 @@ def test_unregistered_loads_wait_for_both_streams(spark, scratch):
             land(f"{case}-receivals", registered, schemas.RECEIVALS, low, high)
             reports = run_unregistered_loads(spark, *sources, f"{scratch}/{case}", files)
         assert sorted((row["transport_id"], row["deadline"]) for row in reports.collect()) == sorted(expected)
+
+
+def test_unregistered_loads_pass_on_only_what_later_batches_need(spark, scratch):
+    beat = 24 * 365 * 50
+    for i, hours in enumerate([*range(0, 400, 100), beat]):
+        order = HEARTBEAT if hours == beat else hours
+        at = T0 + dt.timedelta(hours=hours)
+        trucks = [(n, order + n % 2, 10, 1, None, None, 2.0, 1.0, None, at) for n in range(hours, hours + 50)] if order >= 0 else [
+            (HEARTBEAT, HEARTBEAT, 10, 1, None, None, 2.0, 1.0, None, at)]
+        spark.createDataFrame(trucks, schemas.TRANSPORTATION).coalesce(1).write.parquet(f"{scratch}/trucks/part={i}")
+        spark.createDataFrame([(1, order, 10, 1, None, None, "Completed", 1.0, 3, at)], schemas.RECEIVALS).coalesce(1).write.parquet(
+            f"{scratch}/receivals/part={i}")
+    reports = run_unregistered_loads(spark, f"{scratch}/trucks/part=*", f"{scratch}/receivals/part=*", f"{scratch}/out")
+    assert sorted(row["transport_id"] for row in reports.collect()) == [n for hours in range(0, 400, 100) for n in range(hours, hours + 50) if n % 2]
+    assert [spark.read.parquet(f"{scratch}/out/waiting/batch={i}").count() for i in range(5)] == [51, 51, 51, 51, 2]
